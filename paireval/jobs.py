@@ -454,3 +454,17 @@ def metrics_store_roundtrip(spark: SparkSession, root: str, out_dir: str | None
     t = _tables(spark, root)
     out = out_dir or job_dir(spark, root, "metrics_store")
     return evaluation_plan.metrics_store_roundtrip(spark, scored(t), out)
+
+
+# ---- model training --------------------------------------------------------
+
+
+def train_pair_classifier(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Per-dataset pair classifier fitted on train, chosen on validation, saved,
+    and used to predict the canonical test rows."""
+    from paireval.plans import training as training_plan
+
+    t = _tables(spark, root)
+    canonical, _ = pair_ops.canonical_pairs(t.pairs())
+    out = out_dir or job_dir(spark, root, "train_pair_classifier")
+    return training_plan.train_pair_classifier(spark, canonical, out)

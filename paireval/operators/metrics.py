@@ -22,14 +22,13 @@ def _cell(i: int, j: int) -> str:
     return f"c{i}_{j}"
 
 
-def class_counts(scored: DataFrame, group: list = GROUP, k: int = len(LABEL_NAMES)) -> DataFrame:
-    """Per group: n, the k*k confusion cells c<gold>_<pred>, and the summed gold loss."""
+def class_counts(scored: DataFrame, group: list = GROUP, k: int = len(LABEL_NAMES), with_loss: bool = True) -> DataFrame:
+    """Per group: n, the k*k confusion cells c<gold>_<pred>, and (with_loss) the summed gold loss."""
     cells = [
         F.count_if((F.col("gold") == i) & (F.col("pred") == j)).alias(_cell(i, j)) for i in range(k) for j in range(k)
     ]
-    return scored.groupBy(*group).agg(
-        F.count("*").alias("n"), *cells, F.sum(gold_loss(F.col("logits"), F.col("gold"), k)).alias("loss_sum")
-    )
+    loss = [F.sum(gold_loss(F.col("logits"), F.col("gold"), k)).alias("loss_sum")] if with_loss else []
+    return scored.groupBy(*group).agg(F.count("*").alias("n"), *cells, *loss)
 
 
 def _support(c: int, k: int):
