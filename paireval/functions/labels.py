@@ -72,4 +72,5 @@ def mapped_label(raw: Column, mapping: dict = DEFAULT_LABEL_MAP) -> Column:
 
 def label_name(label_id: Column, names: list = LABEL_NAMES) -> Column:
     """Name of a class id (null outside the vocabulary)."""
-    return F.try_element_at(F.array(*[F.lit(n) for n in names]), label_id + 1)
+    inside = label_id.between(0, len(names) - 1)
+    return F.when(inside, F.element_at(F.array(*[F.lit(n) for n in names]), (label_id + 1).cast("int")))

@@ -85,9 +85,9 @@ def require_columns(records: DataFrame, aliases: dict = COLUMN_ALIASES) -> DataF
 
 def _value(field_col: str):
     # Value of the record's field whose raw name is held in column `field_col`.
-    return F.element_at(
+    return F.try_element_at(
         F.filter("entries", lambda e: e["field"] == F.col(field_col)),
-        1,
+        F.lit(1),
     )["value"]
 
 

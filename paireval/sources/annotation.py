@@ -56,7 +56,7 @@ def parse_delimited(files: DataFrame) -> DataFrame:
         chosen = _text(files.filter(F.col("file_format") == fmt))
         records = F.filter(F.regexp_extract_all("_text", F.lit(_RECORD), 1), lambda r: F.length(r) > 0)
         with_records = chosen.select("file_id", "dataset_id", records.alias("_records"))
-        header = _split_fields(F.element_at("_records", 1), sep)
+        header = _split_fields(F.try_element_at("_records", F.lit(1)), sep)
         rows = with_records.select(
             "file_id",
             "dataset_id",
