@@ -19,7 +19,16 @@ CSV_WRITE = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
-CSV_READ = {"header": "true", "quote": '"', "escape": '"', "encoding": "UTF-8", "multiLine": "true"}
+# On reading, an unquoted empty field is null and a quoted one ("") the empty
+# string; the null marker is set to U+0000 so no real field is mistaken for null.
+CSV_READ = {
+    "header": "true",
+    "quote": '"',
+    "escape": '"',
+    "encoding": "UTF-8",
+    "multiLine": "true",
+    "nullValue": "\u0000",
+}
 
 
 def write_parquet(df: DataFrame, path: str, partition_by: tuple = (), replace: str = "static") -> None:
