@@ -13,7 +13,6 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paireval.functions.text import normalise_text
 from paireval.operators import annotations as annotation_ops
 from paireval.operators import checkpoints as checkpoint_ops
 from paireval.operators import compare as compare_ops
@@ -60,13 +59,10 @@ def scored(t: Tables, with_native: bool = True) -> DataFrame:
     return scoring_ops.scored_rows(t.predictions(), gold, native)
 
 
-def example_texts(t: Tables, canonical: bool = True) -> DataFrame:
-    """(split_kind, example_id, premise, hypothesis) for benchmark pairs and native records."""
+def example_texts(t: Tables) -> DataFrame:
+    """(split_kind, example_id, premise, hypothesis) for benchmark pairs (as delivered)
+    and native records (canonical)."""
     pairs = t.pairs("pair_id", "premise", "hypothesis")
-    if canonical:
-        pairs = pairs.select(
-            "pair_id", normalise_text(F.col("premise")).alias("premise"), normalise_text(F.col("hypothesis")).alias("hypothesis")
-        )
     bench = pairs.select(F.lit("benchmark").alias("split_kind"), F.col("pair_id").alias("example_id"), "premise", "hypothesis")
     native = native_accepted(t).select(
         F.lit("native").alias("split_kind"), F.col("record_id").alias("example_id"), "premise", "hypothesis"
@@ -415,7 +411,7 @@ def predict_test_and_native(spark: SparkSession, root: str, out_dir: str | None
     t = _tables(spark, root)
     rows = scored(t)
     out = out_dir or job_dir(spark, root, "predict_test_and_native")
-    raw_texts = example_texts(t, canonical=False).filter(F.col("split_kind") == "benchmark").unionByName(_native_raw_texts(t))
+    raw_texts = example_texts(t).filter(F.col("split_kind") == "benchmark").unionByName(_native_raw_texts(t))
     evaluation_plan.short_form_predictions(rows, raw_texts, out, show_reports)
     return compare_ops.test_and_native(rows)
 
@@ -465,6 +461,5 @@ def train_pair_classifier(spark: SparkSession, root: str, out_dir: str | None =
     from paireval.plans import training as training_plan
 
     t = _tables(spark, root)
-    canonical, _ = pair_ops.canonical_pairs(t.pairs())
     out = out_dir or job_dir(spark, root, "train_pair_classifier")
-    return training_plan.train_pair_classifier(spark, canonical, out)
+    return training_plan.train_pair_classifier(spark, t.pairs(), out)

@@ -22,72 +22,92 @@ from paireval.operators.metrics import _correct, class_counts, macro_f1
 
 CANDIDATE_ALPHAS = [0.1, 0.5, 1.0]
 
-# Punctuation, including the danda and double danda, separates tokens.
-_PUNCTUATION = r"[\p{P}\x{0964}\x{0965}]+"
+# Prefix of the overlap bucket feature; every row has exactly one.
+OVERLAP_PREFIX = "overlap:"
+
+# Punctuation (the danda and double danda included) and white space separate tokens.
+_SEPARATORS = r"(?U)[\p{P}\x{0964}\x{0965}\s]+"
 
 
 def tokens(text: Column) -> Column:
-    """Word tokens of a canonical text."""
-    spaced = F.regexp_replace(text, _PUNCTUATION, " ")
-    return F.filter(F.split(F.trim(spaced), " "), lambda t: F.length(t) > 0)
+    """Word tokens of a canonical text (punctuation and white space separate them)."""
+    spaced = F.trim(F.regexp_replace(text, _SEPARATORS, " "))
+    return F.array_remove(F.split(spaced, " "), "")
+
+
+def _prefixed(words: Column, prefix: str) -> Column:
+    # Prefixes every token; tokens hold no spaces, so joining with ' <prefix>'
+    # and splitting on spaces does it with built-in functions only.
+    joined = F.concat(F.lit(prefix), F.array_join(words, " " + prefix))
+    return F.array_remove(F.split(joined, " "), prefix)
 
 
 def pair_features(rows: DataFrame) -> DataFrame:
-    """Adds `features`: the distinct feature strings of every pair row."""
-    p, h = tokens(F.col("premise")), tokens(F.col("hypothesis"))
-    hyp = F.array_distinct(h)
-    new = F.array_except(hyp, p)
-    overlap = F.when(F.size(hyp) > 0, F.size(F.array_intersect(hyp, p)) / F.size(hyp)).otherwise(F.lit(0.0))
+    """Adds `features`: the distinct feature strings of every pair row.
+
+    Token arrays are built in their own projections so that each text is
+    tokenised once, however many features read it.
+    """
+    staged = rows.withColumn("_p", tokens(F.col("premise"))).withColumn("_h", tokens(F.col("hypothesis")))
+    staged = staged.withColumn("_hyp", F.array_distinct("_h"))
+    staged = staged.withColumn("_new", F.array_except("_hyp", "_p")).withColumn(
+        "_shared", F.size(F.array_intersect("_hyp", "_p"))
+    )
+    overlap = F.when(F.size("_hyp") > 0, F.col("_shared") / F.size("_hyp")).otherwise(F.lit(0.0))
     buckets = F.array(
-        F.concat(F.lit("overlap:"), F.floor(overlap * 10).cast("string")),
-        F.concat(F.lit("new:"), F.least(F.size(new), F.lit(10)).cast("string")),
-        F.concat(F.lit("length:"), F.least(F.size(h), F.lit(20)).cast("string")),
+        F.concat(F.lit(OVERLAP_PREFIX), F.floor(overlap * 10).cast("string")),
+        F.concat(F.lit("new:"), F.least(F.size("_new"), F.lit(10)).cast("string")),
+        F.concat(F.lit("length:"), F.least(F.size("_h"), F.lit(20)).cast("string")),
     )
-    features = F.concat(
-        F.transform(hyp, lambda t: F.concat(F.lit("h:"), t)),
-        F.transform(new, lambda t: F.concat(F.lit("n:"), t)),
-        buckets,
+    features = F.concat(_prefixed(F.col("_hyp"), "h:"), _prefixed(F.col("_new"), "n:"), buckets)
+    return staged.withColumn("features", features).drop("_p", "_h", "_hyp", "_new", "_shared")
+
+
+def fit(train: DataFrame, k: int = len(LABEL_NAMES)) -> DataFrame:
+    """Feature counts of a Naive Bayes model for every dataset at once, in one pass:
+    dataset_id, feature, c0..c<k-1> (rows of each class having the feature)."""
+    # explode_outer plus a null filter, rather than explode, keeps Catalyst from
+    # pushing an inferred size filter into (and repeating) the feature projections.
+    exploded = train.select("dataset_id", "label", F.explode_outer("features").alias("feature"))
+    exploded = exploded.filter(F.col("feature").isNotNull())
+    return exploded.groupBy("dataset_id", "feature").agg(
+        *[F.count_if(F.col("label") == c).alias(f"c{c}") for c in range(k)]
     )
-    return rows.withColumn("features", features)
 
 
-def fit(train: DataFrame, k: int = len(LABEL_NAMES)) -> tuple[DataFrame, DataFrame]:
-    """Counts of a Naive Bayes model for every dataset at once.
+def class_stats(feature_counts: DataFrame, k: int = len(LABEL_NAMES)) -> DataFrame:
+    """Per dataset: vocabulary size, rows n<c> and feature occurrences t<c> per class.
 
-    Returns (feature_counts, class_stats):
-    feature_counts: dataset_id, feature, c0..c<k-1> (rows of each class having it);
-    class_stats: dataset_id, vocabulary, and per class n<c> (rows) and t<c>
-    (feature occurrences).
+    Every row has exactly one overlap bucket, so the rows of a class are the sum
+    of its counts over the overlap buckets.
     """
-    exploded = train.select("dataset_id", "label", F.explode("features").alias("feature"))
-    feature_counts = exploded.groupBy("dataset_id", "feature").agg(
-        *[F.count_if(F.col("label") == c).alias(f"c{c}") for c in range(k)]
-    )
-    rows = train.groupBy("dataset_id").agg(*[F.count_if(F.col("label") == c).alias(f"n{c}") for c in range(k)])
-    totals = feature_counts.groupBy("dataset_id").agg(
-        F.count("*").alias("vocabulary"), *[F.sum(f"c{c}").alias(f"t{c}") for c in range(k)]
+    is_bucket = F.col("feature").startswith(OVERLAP_PREFIX)
+    return feature_counts.groupBy("dataset_id").agg(
+        F.count("*").alias("vocabulary"),
+        *[F.sum(F.when(is_bucket, F.col(f"c{c}")).otherwise(0)).alias(f"n{c}") for c in range(k)],
+        *[F.sum(f"c{c}").alias(f"t{c}") for c in range(k)],
     )
-    return feature_counts, rows.join(totals, "dataset_id")
 
 
 def score(
-    rows: DataFrame, feature_counts: DataFrame, class_stats: DataFrame, alphas: list, k: int = len(LABEL_NAMES)
+    rows: DataFrame, feature_counts: DataFrame, stats: DataFrame, alphas: list, k: int = len(LABEL_NAMES)
 ) -> DataFrame:
-    """Class scores of every row for every smoothing candidate.
+    """Class scores of every row for every smoothing candidate, in one pass over the rows.
 
     Returns (pair_id, dataset_id, label, alpha, pred, prob): one row per input
     row and candidate, pred the first class with the highest posterior and prob
-    its posterior probability.
+    its posterior probability. Features never seen in training are ignored.
     """
-    exploded = rows.select("pair_id", "dataset_id", F.explode("features").alias("feature"))
-    matched = exploded.join(feature_counts, ["dataset_id", "feature"])
-    sums = matched.groupBy("pair_id").agg(
-        F.count("*").alias("m"),
+    exploded = rows.select("pair_id", "dataset_id", "label", F.explode_outer("features").alias("feature"))
+    matched = exploded.join(feature_counts, ["dataset_id", "feature"], "left")
+    found = F.col("c0").isNotNull()
+    sums = matched.groupBy("pair_id", "dataset_id", "label").agg(
+        F.count_if(found).alias("m"),
         *[F.sum(F.log(F.col(f"c{c}") + a)).alias(f"s{c}_{i}") for i, a in enumerate(alphas) for c in range(k)],
     )
-    base = rows.select("pair_id", "dataset_id", "label").join(sums, "pair_id", "left").join(class_stats, "dataset_id")
+    base = sums.join(stats, "dataset_id")
     n_total = sum((F.col(f"n{c}") for c in range(1, k)), F.col("n0"))
-    m = F.coalesce(F.col("m"), F.lit(0))
+    m = F.col("m")
     candidates = []
     for i, a in enumerate(alphas):
         scores = []
@@ -104,18 +124,18 @@ def score(
     return base.select("pair_id", "dataset_id", "label", F.inline(F.array(*candidates)))
 
 
-def choose(validation_scores: DataFrame, alphas: list, k: int = len(LABEL_NAMES)) -> tuple[DataFrame, DataFrame]:
-    """Validation accuracy and macro F1 per (dataset, candidate), and the chosen candidate.
-
-    Returns (candidates, chosen): chosen has dataset_id, alpha; datasets without
-    validation rows keep the first candidate.
-    """
+def evaluate_candidates(validation_scores: DataFrame, k: int = len(LABEL_NAMES)) -> DataFrame:
+    """Validation rows, accuracy and macro F1 per (dataset, candidate)."""
     scored = validation_scores.select("dataset_id", "alpha", F.col("label").alias("gold"), "pred")
     counts = class_counts(scored, ["dataset_id", "alpha"], k, with_loss=False)
-    candidates = counts.select(
+    return counts.select(
         "dataset_id", "alpha", F.col("n").alias("n_validation"), (_correct(k) / F.col("n")).alias("accuracy"),
         macro_f1(k).alias("macro_f1"),
     )
+
+
+def choose(candidates: DataFrame, alphas: list) -> DataFrame:
+    """Per dataset, the candidate with the best validation accuracy (first listed on ties)."""
     order = F.array_position(F.array(*[F.lit(a) for a in alphas]), F.col("alpha"))
     best = candidates.groupBy("dataset_id").agg(F.max(F.struct("accuracy", (-order).alias("o"), "alpha")).alias("b"))
-    return candidates, best.select("dataset_id", F.col("b.alpha").alias("alpha"))
+    return best.select("dataset_id", F.col("b.alpha").alias("alpha"))

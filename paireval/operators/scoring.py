@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from paireval.functions.labels import LABEL_NAMES, label_name
 from paireval.functions.logits import argmax, softmax
+from paireval.functions.text import normalise_text
 
 PREDICTION_KEY = ["run_id", "step", "split", "example_id"]
 NATIVE = "native"
@@ -54,7 +55,8 @@ def prediction_table(scored: DataFrame, texts: DataFrame, names: list = LABEL_NA
     correctness and one probability column per class.
 
     `texts` is (split_kind, example_id, premise, hypothesis) where split_kind is
-    'native' for native records and 'benchmark' for pairs rows.
+    'native' for native records and 'benchmark' for pairs rows. Texts are put in
+    canonical form after the join, so only scored examples are canonicalised.
     """
     kind = F.when(F.col("split") == NATIVE, F.lit(NATIVE)).otherwise(F.lit("benchmark"))
     joined = scored.withColumn("split_kind", kind).join(texts, ["split_kind", "example_id"], "left")
@@ -64,8 +66,8 @@ def prediction_table(scored: DataFrame, texts: DataFrame, names: list = LABEL_NA
         "step",
         "split",
         F.col("example_id").alias("idx"),
-        "premise",
-        "hypothesis",
+        normalise_text(F.col("premise")).alias("premise"),
+        normalise_text(F.col("hypothesis")).alias("hypothesis"),
         F.col("gold").alias("gold_label_id"),
         label_name(F.col("gold"), names).alias("gold_label"),
         F.col("pred").alias("pred_label_id"),

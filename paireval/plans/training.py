@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from paireval.functions.labels import LABEL_NAMES
 from paireval.operators import classifier
+from paireval.operators.pairs import canonical_pairs
 from paireval.plans.outputs import read_parquet, write_parquet
 
 log = logging.getLogger(__name__)
@@ -16,33 +17,45 @@ log = logging.getLogger(__name__)
 PREDICTION_SCHEMA = "dataset_id bigint, pair_id bigint, pred_label int, prob double"
 
 
+def _split_rows(pairs: DataFrame, split: str) -> DataFrame:
+    # The split is chosen before canonicalising, so each pass reads and
+    # canonicalises only its own rows.
+    chosen = pairs.filter(F.col("split") == split).select("pair_id", "dataset_id", "split", "premise", "hypothesis", "label")
+    accepted, _ = canonical_pairs(chosen)
+    return classifier.pair_features(accepted)
+
+
 def train_pair_classifier(
-    spark: SparkSession, canonical: DataFrame, out_dir: str, alphas: list = classifier.CANDIDATE_ALPHAS
+    spark: SparkSession, pairs: DataFrame, out_dir: str, alphas: list = classifier.CANDIDATE_ALPHAS
 ) -> DataFrame:
-    """Fits every dataset's classifier on its canonical train rows, logs validation
-    accuracy and macro F1 per candidate, saves the chosen model with its label map
-    under `out_dir`/model, and returns predictions for the canonical test rows."""
-    rows = classifier.pair_features(canonical.select("pair_id", "dataset_id", "split", "premise", "hypothesis", "label"))
-    feature_counts, class_stats = classifier.fit(rows.filter(F.col("split") == "train"))
-    write_parquet(feature_counts, f"{out_dir}/model/feature_counts")
-    write_parquet(class_stats, f"{out_dir}/model/class_stats")
+    """Fits every dataset's classifier on its canonical train rows (pairs rows with a
+    valid label and non-empty canonical texts), logs validation accuracy and macro F1
+    per candidate, saves the chosen model with its label map under `out_dir`/model,
+    and returns predictions for the canonical test rows."""
+    write_parquet(classifier.fit(_split_rows(pairs, "train")), f"{out_dir}/model/feature_counts")
     feature_counts = read_parquet(spark, f"{out_dir}/model/feature_counts")
-    class_stats = read_parquet(spark, f"{out_dir}/model/class_stats")
+    write_parquet(classifier.class_stats(feature_counts), f"{out_dir}/model/class_stats")
+    stats = read_parquet(spark, f"{out_dir}/model/class_stats")
 
-    validation = classifier.score(rows.filter(F.col("split") == "validation"), feature_counts, class_stats, alphas)
-    candidates, chosen = classifier.choose(validation, alphas)
-    write_parquet(candidates, f"{out_dir}/candidates")
+    validation = classifier.score(_split_rows(pairs, "validation"), feature_counts, stats, alphas)
+    write_parquet(classifier.evaluate_candidates(validation), f"{out_dir}/candidates")
     candidates = read_parquet(spark, f"{out_dir}/candidates")
-    for r in candidates.orderBy("dataset_id", "alpha").toLocalIterator():
+    # The per-dataset table above is the candidate log; the driver only logs
+    # one line per candidate, averaged over datasets.
+    summary = candidates.groupBy("alpha").agg(
+        F.count("*").alias("datasets"), F.avg("accuracy").alias("accuracy"), F.avg("macro_f1").alias("macro_f1")
+    )
+    for r in summary.orderBy("alpha").collect():
         log.info(
-            "dataset %s alpha %s: validation accuracy %.4f, macro F1 %.4f over %d rows",
-            r.dataset_id, r.alpha, r.accuracy, r.macro_f1, r.n_validation,
+            "alpha %s: mean validation accuracy %.4f, mean macro F1 %.4f over %d datasets",
+            r.alpha, r.accuracy, r.macro_f1, r.datasets,
         )
+    chosen = classifier.choose(candidates, alphas)
     label_map = F.create_map(*[x for i, n in enumerate(LABEL_NAMES) for x in (F.lit(i), F.lit(n))])
     write_parquet(chosen.withColumn("label_map", label_map), f"{out_dir}/model/chosen")
     chosen = read_parquet(spark, f"{out_dir}/model/chosen").select("dataset_id", "alpha")
 
-    test = classifier.score(rows.filter(F.col("split") == "test"), feature_counts, class_stats, alphas)
+    test = classifier.score(_split_rows(pairs, "test"), feature_counts, stats, alphas)
     predictions = test.join(chosen, ["dataset_id", "alpha"]).select(
         "dataset_id", "pair_id", F.col("pred").cast("int").alias("pred_label"), "prob"
     )
