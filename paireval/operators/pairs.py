@@ -116,29 +116,40 @@ def _attach_texts(keys: DataFrame, keyed: DataFrame, on: list) -> DataFrame:
 
 
 def duplicate_pairs(pairs: DataFrame) -> DataFrame:
-    """Pairs occurring in two or more rows of one dataset split, with their ids and labels."""
+    """Pairs occurring in two or more rows of one dataset split, with their ids and labels.
+
+    Two passes: the first counts rows per narrow pair key; the second keeps only
+    rows of repeated keys (a semi join against that small key set) and gathers
+    their ids, labels and texts in salted sub-groups, then per pair.
+    """
     keyed = with_canonical_texts(pairs.select("pair_id", "dataset_id", "split", "premise", "hypothesis", "label"))
     keyed = keyed.filter(F.col("key").isNotNull())
     group = ["dataset_id", "split", "key"]
     counts = keyed.groupBy(*group).agg(F.count("*").alias("n_rows")).filter(F.col("n_rows") >= 2)
-    rows = keyed.select(*group, "pair_id", "label").join(counts.select(*group), group, "left_semi")
+    rows = keyed.select(*group, "pair_id", "label", "premise_n", "hypothesis_n").join(counts.select(*group), group, "left_semi")
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64("pair_id"), F.lit(_SALT_BUCKETS)))
     partial = salted.groupBy(*group, "_salt").agg(
-        F.collect_list("pair_id").alias("_ids"), F.collect_set("label").alias("_labels")
+        F.count("*").alias("_n"),
+        F.collect_list("pair_id").alias("_ids"),
+        F.collect_set("label").alias("_labels"),
+        F.any_value("premise_n").alias("_premise"),
+        F.any_value("hypothesis_n").alias("_hypothesis"),
     )
     gathered = partial.groupBy(*group).agg(
+        F.any_value("_premise").alias("premise"),
+        F.any_value("_hypothesis").alias("hypothesis"),
+        F.sum("_n").alias("n_rows"),
         F.array_sort(F.flatten(F.collect_list("_ids"))).alias("pair_ids"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_list("_labels")))).alias("labels"),
     )
-    listed = counts.join(gathered, group)
-    with_texts = _attach_texts(listed, keyed, group)
-    return with_texts.select("dataset_id", "split", "premise", "hypothesis", "n_rows", "pair_ids", "labels")
+    return gathered.select("dataset_id", "split", "premise", "hypothesis", "n_rows", "pair_ids", "labels")
 
 
 def label_conflicts(pairs: DataFrame, n_classes: int = len(LABEL_NAMES)) -> DataFrame:
     """Pairs carrying two or more distinct valid labels anywhere within a dataset."""
-    keyed = with_canonical_texts(pairs.select("dataset_id", "split", "premise", "hypothesis", "label"))
-    keyed = keyed.filter(F.col("key").isNotNull() & is_valid_label(F.col("label"), n_classes))
+    valid = pairs.filter(is_valid_label(F.col("label"), n_classes))
+    keyed = with_canonical_texts(valid.select("dataset_id", "split", "premise", "hypothesis", "label"))
+    keyed = keyed.filter(F.col("key").isNotNull())
     group = ["dataset_id", "key"]
     agg = keyed.groupBy(*group).agg(
         F.array_sort(F.collect_set("label")).alias("labels"),

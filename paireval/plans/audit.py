@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paireval.operators.integrity import REPORT_COLUMNS, enforce_audit, file_fingerprints, integrity_report
+from paireval.operators.integrity import REPORT_COLUMNS, audit_keys, enforce_audit, file_fingerprints, integrity_report
 from paireval.plans.outputs import read_parquet, write_parquet
 
 REPORT_SCHEMA = (
@@ -29,8 +29,14 @@ def run_integrity_audit(
     enforce: bool = True,
 ) -> DataFrame:
     """Writes the report and the manifest under `out_dir`, then, with `enforce`,
-    raises AuditFailure when any dataset's verdict is false. Returns the report."""
-    write_parquet(integrity_report(datasets, expected_sizes, pairs), f"{out_dir}/report")
+    raises AuditFailure when any dataset's verdict is false. Returns the report.
+
+    The pairs are canonicalised once into a narrow keyed table written under
+    `out_dir`; every check reads that table.
+    """
+    write_parquet(audit_keys(pairs), f"{out_dir}/pair_keys")
+    keys = read_parquet(spark, f"{out_dir}/pair_keys")
+    write_parquet(integrity_report(datasets, expected_sizes, keys), f"{out_dir}/report")
     write_manifest(spark, files, out_dir)
     report = read_parquet(spark, f"{out_dir}/report", REPORT_SCHEMA).select(*REPORT_COLUMNS)
     if enforce:
