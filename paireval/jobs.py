@@ -402,7 +402,7 @@ def run_leaderboard(spark: SparkSession, root: str) -> DataFrame:
     return compare_ops.run_leaderboard(compare_ops.domain_gap(metric_ops.accuracy(counts(t))), t.runs())
 
 
-def predict_test_and_native(spark: SparkSession, root: str, out_dir: str | None = None, show_reports: bool = False) -> DataFrame:
+def predict_test_and_native(spark: SparkSession, root: str, out_dir: str | None = None, show_reports: bool = True) -> DataFrame:
     """Short-form scoring of test and native sets per run with both accuracies and the gap.
 
     Writes per-split prediction files (input columns plus predicted_label) and,
