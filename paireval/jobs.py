@@ -463,3 +463,16 @@ def train_pair_classifier(spark: SparkSession, root: str, out_dir: str | None =
     t = _tables(spark, root)
     out = out_dir or job_dir(spark, root, "train_pair_classifier")
     return training_plan.train_pair_classifier(spark, t.pairs(), out)
+
+
+def per_genre_accuracy(spark: SparkSession, root: str) -> DataFrame:
+    """Accuracy per run, checkpoint, benchmark split and source genre of the pair."""
+    t = _tables(spark, root)
+    rows = scored(t, with_native=False)
+    genres = t.pairs("pair_id", "genre").withColumnRenamed("pair_id", "example_id")
+    return metric_ops.accuracy_by(rows.join(genres, "example_id"), "genre")
+
+
+def calibration_error(spark: SparkSession, root: str, bins: int = 10) -> DataFrame:
+    """Expected calibration error of softmax confidence per run, checkpoint and split."""
+    return metric_ops.calibration_error(scored(_tables(spark, root)), bins=bins)

@@ -246,3 +246,38 @@ def metrics_summary(counts: DataFrame, group: list = GROUP, names: list = LABEL_
         F.array(*report).alias("per_class"),
         matrix.alias("confusion"),
     )
+
+
+def calibration_error(scored: DataFrame, group: list = GROUP, bins: int = 10, k: int = len(LABEL_NAMES)) -> DataFrame:
+    """Expected calibration error of the softmax confidence per group.
+
+    Each scored row falls in one of `bins` equal-width bins of its confidence
+    (the largest class probability, bin i holding (i/bins, (i+1)/bins]). ECE is
+    the row-weighted mean over bins of |accuracy - mean confidence|; max_gap is
+    the largest such gap. One aggregation per (group, bin), then one per group.
+    """
+    from paireval.functions.logits import softmax
+
+    probs = softmax(F.col("logits"), k)
+    confidence = F.array_max(probs)
+    bin_id = F.greatest(F.ceil(confidence * bins) - 1, F.lit(0)).cast("int")
+    rows = scored.select(
+        *group, confidence.alias("confidence"), bin_id.alias("bin"), (F.col("gold") == F.col("pred")).cast("int").alias("hit")
+    )
+    per_bin = rows.groupBy(*group, "bin").agg(
+        F.count("*").alias("n"), F.sum("hit").alias("hits"), F.sum("confidence").alias("conf_sum")
+    )
+    gap = F.abs(F.col("hits") / F.col("n") - F.col("conf_sum") / F.col("n"))
+    return per_bin.groupBy(*group).agg(
+        F.sum("n").alias("n_examples"),
+        (F.sum(gap * F.col("n")) / F.sum("n")).alias("ece"),
+        F.max(gap).alias("max_gap"),
+    )
+
+
+def accuracy_by(scored: DataFrame, attribute: str, group: list = GROUP) -> DataFrame:
+    """n_examples and accuracy in percent per group and value of `attribute` (nulls kept as a group)."""
+    hit = (F.col("gold") == F.col("pred")).cast("int")
+    return scored.groupBy(*group, attribute).agg(
+        F.count("*").alias("n_examples"), (100.0 * F.sum(hit) / F.count("*")).alias("accuracy")
+    )

@@ -65,3 +65,34 @@ def test_domain_gap_and_short_form(spark, folder, out_dir):
             n = sum(x for x, _ in tests)
             assert r.n_test == n
             assert bf.isclose(r.test_accuracy, sum(x * a for x, a in tests) / n)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_calibration_error(spark, folder):
+    import math
+
+    root = data_dir(folder)
+    gold_pairs = {r["pair_id"]: r["label"] for r in bf.table(root, "pairs") if r["label"] in (0, 1, 2)}
+    gold_native = {rid: v[4] for rid, v in bf.native_records(root).items()}
+    seen = {(r["run_id"], r["step"], r["split"], r["example_id"]): r["logits"] for r in bf.table(root, "predictions")}
+    bins = {}
+    for (run, step, split, ex), logits in seen.items():
+        gold = (gold_native if split == "native" else gold_pairs).get(ex)
+        if gold is None:
+            continue
+        top = max(logits)
+        exps = [math.exp(x - top) for x in logits]
+        conf = max(e / sum(exps) for e in exps)
+        b = max(math.ceil(conf * 10) - 1, 0)
+        cell = bins.setdefault((run, step, split), {}).setdefault(b, [0, 0, 0.0])
+        cell[0] += 1
+        cell[1] += int(bf.argmax(logits) == gold)
+        cell[2] += conf
+    got = {(r.run_id, r.step, r.split): r for r in jobs.calibration_error(spark, root).collect()}
+    assert got.keys() == bins.keys()
+    for g, cells in bins.items():
+        n = sum(c[0] for c in cells.values())
+        ece = sum(abs(c[1] / c[0] - c[2] / c[0]) * c[0] for c in cells.values()) / n
+        assert got[g].n_examples == n
+        assert bf.isclose(got[g].ece, ece)
+        assert 0.0 <= got[g].max_gap <= 1.0
