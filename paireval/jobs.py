@@ -28,7 +28,7 @@ from paireval.plans import audit as audit_plan
 from paireval.plans import evaluation as evaluation_plan
 from paireval.plans import ingest as ingest_plan
 from paireval.session import apply_job_settings, shared_dir
-from paireval.sources.annotation import long_form, parse_delimited, parse_json, parse_jsonl, parse_records
+from paireval.sources.annotation import long_form, parse_delimited, parse_files, parse_json, parse_jsonl
 from paireval.sources.tables import Tables
 
 
@@ -48,7 +48,7 @@ def job_dir(spark: SparkSession, root: str, job: str) -> str:
 
 def native_accepted(t: Tables) -> DataFrame:
     """Canonical native records parsed from the annotation files."""
-    accepted, _, _ = annotation_ops.native_records(parse_records(t.annotation_files()))
+    accepted, _, _ = annotation_ops.native_records(parse_files(t.annotation_files()))
     return accepted
 
 
@@ -72,8 +72,7 @@ def example_texts(t: Tables) -> DataFrame:
 
 def _native_raw_texts(t: Tables) -> DataFrame:
     # Native records with their texts as delivered, for the short-form outputs.
-    records = parse_records(t.annotation_files())
-    raw = annotation_ops.raw_records(records)
+    raw = annotation_ops.raw_records(parse_files(t.annotation_files()))
     accepted = native_accepted(t).select("record_id")
     return raw.join(accepted, "record_id", "left_semi").select(
         F.lit("native").alias("split_kind"), F.col("record_id").alias("example_id"), "premise", "hypothesis"
@@ -240,22 +239,22 @@ def parse_json_files(spark: SparkSession, root: str) -> DataFrame:
 
 def resolve_column_aliases(spark: SparkSession, root: str) -> DataFrame:
     """Canonical name of every field of every annotation file, with the file status."""
-    return annotation_ops.resolve_column_aliases(parse_records(_tables(spark, root).annotation_files()))
+    return annotation_ops.resolve_column_aliases(parse_files(_tables(spark, root).annotation_files()))
 
 
 def require_columns(spark: SparkSession, root: str) -> DataFrame:
     """Canonical columns each annotation file lacks."""
-    return annotation_ops.require_columns(parse_records(_tables(spark, root).annotation_files()))
+    return annotation_ops.require_columns(parse_files(_tables(spark, root).annotation_files()))
 
 
 def canonicalise_labels(spark: SparkSession, root: str) -> DataFrame:
     """Class id of every raw annotation label, flagged when unmappable."""
-    return annotation_ops.canonicalise_labels(parse_records(_tables(spark, root).annotation_files()))
+    return annotation_ops.canonicalise_labels(parse_files(_tables(spark, root).annotation_files()))
 
 
 def apply_label_map(spark: SparkSession, root: str) -> DataFrame:
     """Raw annotation labels through the exact default dictionary."""
-    return annotation_ops.apply_label_map(parse_records(_tables(spark, root).annotation_files()))
+    return annotation_ops.apply_label_map(parse_files(_tables(spark, root).annotation_files()))
 
 
 def ingest_benchmark_splits(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:

@@ -4,7 +4,7 @@ Files arrive with their own header spellings and label words. This module maps
 every field name to premise, hypothesis or label, marks each file 'ok',
 'missing' or 'ambiguous', and turns the records of the 'ok' files into
 canonical native pairs with integer labels. Work is per file and per record;
-the only shuffle is the small per-file summary of field names.
+each file is one row, so nothing here shuffles.
 """
 
 from __future__ import annotations
@@ -48,39 +48,50 @@ def canonical_column(field, aliases: dict = COLUMN_ALIASES):
     return F.try_element_at(literal_map(aliases), F.lower(strip(field)))
 
 
-def resolve_column_aliases(records: DataFrame, aliases: dict = COLUMN_ALIASES) -> DataFrame:
-    """One row per (file_id, field) of a file's header or keys, with its canonical name.
-
-    file_status is 'ambiguous' when two fields map to one canonical name, else
-    'missing' when a canonical name has no field, else 'ok'.
-    """
-    fields = records.select("file_id", F.explode(F.transform("entries", lambda e: e["field"])).alias("field")).distinct()
-    fields = fields.withColumn("canonical", canonical_column(F.col("field"), aliases))
-    status = file_status(fields)
-    return fields.join(status, "file_id").select("file_id", "field", "canonical", "file_status")
-
-
-def file_status(fields: DataFrame) -> DataFrame:
-    """Per file: which raw field holds each canonical column, and the file status."""
-    counts = [F.count_if(F.col("canonical") == c).alias(f"n_{c}") for c in CANONICAL_COLUMNS]
-    chosen = [F.max(F.when(F.col("canonical") == c, F.col("field"))).alias(f"{c}_field") for c in CANONICAL_COLUMNS]
-    id_field = F.min(F.when(F.lower(strip(F.col("field"))) == ID_FIELD, F.col("field"))).alias("id_field")
-    per_file = fields.groupBy("file_id").agg(*counts, *chosen, id_field)
-    ambiguous = F.greatest(*[F.col(f"n_{c}") for c in CANONICAL_COLUMNS]) > 1
-    missing = F.least(*[F.col(f"n_{c}") for c in CANONICAL_COLUMNS]) == 0
-    status = F.when(ambiguous, "ambiguous").when(missing, "missing").otherwise("ok")
-    return per_file.select(
-        "file_id", *[f"{c}_field" for c in CANONICAL_COLUMNS], "id_field", status.alias("file_status")
+def _is_canonical(name: str):
+    return lambda column: column["canonical"] == name
+
+
+def _field_of(columns, canonical: str):
+    chosen = F.filter(columns, _is_canonical(canonical))
+    return F.try_element_at(chosen, F.lit(1))["field"]
+
+
+def file_columns(parsed: DataFrame, aliases: dict = COLUMN_ALIASES) -> DataFrame:
+    """Adds, per file row of `parse_files`, its fields with their canonical names
+    (`columns`), the field chosen for each canonical column and for the record id,
+    and `file_status`: 'ambiguous' when two fields map to one canonical name, else
+    'missing' when a canonical name has no field, else 'ok'. Everything is
+    computed inside the file's row."""
+    fields = F.array_distinct(F.flatten(F.transform("records", lambda r: F.transform(r["entries"], lambda e: e["field"]))))
+    columns = F.transform(fields, lambda f: F.struct(f.alias("field"), canonical_column(f, aliases).alias("canonical")))
+    out = parsed.withColumn("columns", columns)
+    counts = [F.size(F.filter("columns", _is_canonical(c))) for c in CANONICAL_COLUMNS]
+    ambiguous = F.greatest(*counts) > 1
+    missing = F.least(*counts) == 0
+    id_field = F.try_element_at(F.filter("columns", lambda x: F.lower(strip(x["field"])) == ID_FIELD), F.lit(1))["field"]
+    out = out.select(
+        "*",
+        *[_field_of(F.col("columns"), c).alias(f"{c}_field") for c in CANONICAL_COLUMNS],
+        id_field.alias("id_field"),
+        F.when(ambiguous, "ambiguous").when(missing, "missing").otherwise("ok").alias("file_status"),
     )
+    return out
+
+
+def resolve_column_aliases(parsed: DataFrame, aliases: dict = COLUMN_ALIASES) -> DataFrame:
+    """One row per (file_id, field) of a file's header or keys, with its canonical
+    name (null when none) and the file's status."""
+    files = file_columns(parsed, aliases)
+    return files.select("file_id", "file_status", F.inline("columns")).select("file_id", "field", "canonical", "file_status")
 
 
-def require_columns(records: DataFrame, aliases: dict = COLUMN_ALIASES) -> DataFrame:
+def require_columns(parsed: DataFrame, aliases: dict = COLUMN_ALIASES) -> DataFrame:
     """One row per file and canonical column that no field of the file maps to."""
-    fields = records.select("file_id", F.explode(F.transform("entries", lambda e: e["field"])).alias("field"))
-    present = fields.select("file_id", canonical_column(F.col("field"), aliases).alias("canonical"))
-    per_file = present.groupBy("file_id").agg(F.collect_set("canonical").alias("have"))
+    files = file_columns(parsed, aliases)
     wanted = F.array(*[F.lit(c) for c in CANONICAL_COLUMNS])
-    return per_file.select("file_id", F.explode(F.array_except(wanted, F.col("have"))).alias("missing_column"))
+    have = F.transform("columns", lambda x: x["canonical"])
+    return files.select("file_id", F.explode(F.array_except(wanted, have)).alias("missing_column"))
 
 
 def _value(field_col: str):
@@ -91,13 +102,16 @@ def _value(field_col: str):
     )["value"]
 
 
-def raw_records(records: DataFrame, aliases: dict = COLUMN_ALIASES) -> DataFrame:
+def _ok_records(parsed: DataFrame, aliases: dict = COLUMN_ALIASES) -> DataFrame:
+    files = file_columns(parsed, aliases).filter(F.col("file_status") == "ok")
+    return files.select(
+        "file_id", "dataset_id", "premise_field", "hypothesis_field", "label_field", "id_field", F.inline("records")
+    )
+
+
+def raw_records(parsed: DataFrame, aliases: dict = COLUMN_ALIASES) -> DataFrame:
     """Records of 'ok' files with their raw id, premise, hypothesis and label values."""
-    fields = records.select("file_id", F.explode(F.transform("entries", lambda e: e["field"])).alias("field")).distinct()
-    status = file_status(fields.withColumn("canonical", canonical_column(F.col("field"), aliases)))
-    ok = status.filter(F.col("file_status") == "ok")
-    joined = records.join(ok, "file_id")
-    return joined.select(
+    return _ok_records(parsed, aliases).select(
         "file_id",
         "dataset_id",
         "row_index",
@@ -108,33 +122,33 @@ def raw_records(records: DataFrame, aliases: dict = COLUMN_ALIASES) -> DataFrame
     )
 
 
-def canonicalise_labels(records: DataFrame, aliases: dict = LABEL_ALIASES) -> DataFrame:
-    """Class id of every record's raw label in 'ok' files; valid is false when unmapped."""
-    raw = raw_records(records)
+def canonicalise_labels(parsed: DataFrame, aliases: dict = LABEL_ALIASES) -> DataFrame:
+    """Class id of every raw label in records of 'ok' files; valid is false when unmapped."""
+    raw = raw_records(parsed)
     label_id = canonical_label(F.col("raw"), aliases)
     return raw.select("record_id", "file_id", "raw", label_id.alias("label_id"), label_id.isNotNull().alias("valid"))
 
 
-def apply_label_map(records: DataFrame, mapping: dict = DEFAULT_LABEL_MAP) -> DataFrame:
+def apply_label_map(parsed: DataFrame, mapping: dict = DEFAULT_LABEL_MAP) -> DataFrame:
     """Class id through an exact, case-sensitive dictionary; mapped is false when not covered."""
-    raw = raw_records(records)
+    raw = raw_records(parsed)
     label_id = mapped_label(F.col("raw"), mapping)
     return raw.select("record_id", "raw", label_id.alias("label_id"), label_id.isNotNull().alias("mapped"))
 
 
-def native_records(records: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+def native_records(parsed: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Canonical native pairs, rejected files and quarantined records.
 
-    Returns (accepted, rejected_files, quarantined):
-    accepted: record_id, file_id, dataset_id, premise, hypothesis, label (normalised texts);
+    `parsed` is one row per file (`parse_files`). Returns (accepted,
+    rejected_files, quarantined):
+    accepted: record_id, file_id, dataset_id, premise, hypothesis, label (canonical texts);
     rejected_files: file_id, reason ('missing' or 'ambiguous');
     quarantined: record_id, file_id, dataset_id, reason ('label' or 'empty_text').
+    A file's status is computed in its own row, so none of this shuffles.
     """
-    fields = records.select("file_id", F.explode(F.transform("entries", lambda e: e["field"])).alias("field")).distinct()
-    status = file_status(fields.withColumn("canonical", canonical_column(F.col("field"))))
-    rejected = status.filter(F.col("file_status") != "ok").select("file_id", F.col("file_status").alias("reason"))
-    ok = status.filter(F.col("file_status") == "ok")
-    raw = records.join(ok, "file_id").select(
+    files = file_columns(parsed)
+    rejected = files.filter(F.col("file_status") != "ok").select("file_id", F.col("file_status").alias("reason"))
+    raw = _ok_records(parsed).select(
         "file_id",
         "dataset_id",
         _value("id_field").try_cast("bigint").alias("record_id"),

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from paireval.operators.annotations import native_records
 from paireval.operators.pairs import canonical_pairs
 from paireval.plans.outputs import read_parquet, write_parquet
-from paireval.sources.annotation import parse_records
+from paireval.sources.annotation import parse_files
 
 CANONICAL_PAIRS_SCHEMA = "pair_id bigint, premise string, hypothesis string, label int, dataset_id bigint, split string"
 NATIVE_SCHEMA = "record_id bigint, file_id bigint, premise string, hypothesis string, label int, dataset_id bigint"
@@ -27,7 +27,7 @@ def ingest_benchmark_splits(spark: SparkSession, pairs: DataFrame, out_dir: str)
 def ingest_annotation_files(spark: SparkSession, files: DataFrame, out_dir: str) -> DataFrame:
     """Writes canonical native records, rejected files (with reason) and quarantined
     records under `out_dir`; a rerun replaces them. Returns the native table as written."""
-    accepted, rejected, quarantined = native_records(parse_records(files))
+    accepted, rejected, quarantined = native_records(parse_files(files))
     write_parquet(accepted, f"{out_dir}/native", partition_by=("dataset_id",))
     write_parquet(rejected, f"{out_dir}/rejected_files")
     write_parquet(quarantined, f"{out_dir}/quarantine")

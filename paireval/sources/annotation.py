@@ -5,10 +5,12 @@ Each row of the input holds one whole file (`content`, UTF-8) and its format:
 records are split out with regular expressions and `from_json`, so no file is
 ever gathered on the driver or regrouped through a shuffle.
 
-The parsed form has one row per record: (file_id, dataset_id, row_index,
-entries) where entries is array<struct<field string, value string>> in the
-file's own field order, with field names exactly as written. `long_form` turns
-that into one row per field value.
+The parsed form is one row per file: (file_id, dataset_id, records) where each
+record is (row_index, entries) and entries is array<struct<field, value>> in
+the file's own field order, with field names exactly as written. Keeping a
+file's records in its row lets per-file checks (which fields the file has) run
+without a shuffle. `explode_records` gives one row per record and `long_form`
+one row per field value.
 """
 
 from __future__ import annotations
@@ -17,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ENTRY_TYPE = "array<struct<field:string,value:string>>"
+RECORDS_TYPE = "array<struct<row_index:bigint,entries:array<struct<field:string,value:string>>>>"
 
 # One record of a delimited file: quoted fields (which may hold separators,
 # doubled quotes and line breaks) and unquoted text, up to an unquoted line break.
@@ -44,8 +47,35 @@ def _text(files: DataFrame) -> DataFrame:
     return files.withColumn("_text", F.decode("content", "UTF-8"))
 
 
-def parse_delimited(files: DataFrame) -> DataFrame:
-    """Records of 'csv' (comma) and 'tsv' (tab) files, RFC-4180 quoting.
+def _record(row_index, entries) -> Column:
+    return F.struct(row_index.cast("bigint").alias("row_index"), entries.alias("entries"))
+
+
+def _file_rows(files: DataFrame, fmt: str, records: Column) -> DataFrame:
+    chosen = _text(files.filter(F.col("file_format") == fmt))
+    return chosen.select("file_id", "dataset_id", records.cast(RECORDS_TYPE).alias("records"))
+
+
+def _delimited_record(sep: str):
+    """Function of (line with its file's header, index) building one record.
+
+    The header travels inside each element, so the lambda reads only its own
+    arguments and never re-evaluates a whole-file expression per record.
+    """
+
+    def record(item, i):
+        header, values = item["header"], _split_fields(item["line"], sep)
+        n = F.least(F.size(header), F.size(values))
+        entries = F.zip_with(
+            F.slice(header, 1, n), F.slice(values, 1, n), lambda f, v: F.struct(f.alias("field"), v.alias("value"))
+        )
+        return _record(i, entries)
+
+    return record
+
+
+def parse_delimited_files(files: DataFrame) -> DataFrame:
+    """Per file, the records of 'csv' (comma) and 'tsv' (tab) files, RFC-4180 quoting.
 
     The first record is the header. Blank lines are skipped. A record with fewer
     values than the header has no entry for the missing fields; values beyond the
@@ -53,96 +83,99 @@ def parse_delimited(files: DataFrame) -> DataFrame:
     """
     parts = []
     for fmt, sep in (("csv", ","), ("tsv", "\t")):
-        chosen = _text(files.filter(F.col("file_format") == fmt))
-        records = F.filter(F.regexp_extract_all("_text", F.lit(_RECORD), 1), lambda r: F.length(r) > 0)
-        with_records = chosen.select("file_id", "dataset_id", records.alias("_records"))
-        header = _split_fields(F.try_element_at("_records", F.lit(1)), sep)
-        rows = with_records.select(
-            "file_id",
-            "dataset_id",
-            header.alias("_header"),
-            F.posexplode(F.slice("_records", 2, F.greatest(F.size("_records") - 1, F.lit(0)))).alias(
-                "row_index", "_record"
-            ),
-        )
-        values = _split_fields(F.col("_record"), sep)
-        n = F.least(F.size("_header"), F.size(values))
-        entries = F.zip_with(
-            F.slice("_header", 1, n),
-            F.slice(values, 1, n),
-            lambda f, v: F.struct(f.alias("field"), v.alias("value")),
-        )
-        parts.append(
-            rows.select(
-                "file_id", "dataset_id", F.col("row_index").cast("bigint").alias("row_index"), entries.alias("entries")
-            )
+        lines = F.filter(F.regexp_extract_all("_text", F.lit(_RECORD), 1), lambda r: F.length(r) > 0)
+        header = _split_fields(F.try_element_at(lines, F.lit(1)), sep)
+        data = F.slice(lines, 2, F.greatest(F.size(lines) - 1, F.lit(0)))
+        with_header = F.zip_with(
+            data, F.array_repeat(header, F.size(data)), lambda line, h: F.struct(line.alias("line"), h.alias("header"))
         )
+        parts.append(_file_rows(files, fmt, F.transform(with_header, _delimited_record(sep))))
     return parts[0].unionByName(parts[1])
 
 
 def _map_entries(m: Column) -> Column:
-    return F.transform(F.map_entries(m), lambda e: F.struct(e["key"].alias("field"), e["value"].alias("value")))
+    return F.coalesce(
+        F.transform(F.map_entries(m), lambda e: F.struct(e["key"].alias("field"), e["value"].alias("value"))),
+        F.array().cast(ENTRY_TYPE),
+    )
 
 
-def parse_jsonl(files: DataFrame) -> DataFrame:
-    """Records of 'jsonl' files: one object per non-empty line, numbers kept as text."""
-    chosen = _text(files.filter(F.col("file_format") == "jsonl"))
+def parse_jsonl_files(files: DataFrame) -> DataFrame:
+    """Per file, the records of 'jsonl' files: one object per non-empty line, numbers kept as text."""
     lines = F.filter(F.split("_text", r"\r?\n"), lambda line: F.length(F.trim(line)) > 0)
-    rows = chosen.select("file_id", "dataset_id", F.posexplode(lines).alias("row_index", "_line"))
-    record = F.from_json("_line", "map<string,string>")
-    return rows.select(
-        "file_id",
-        "dataset_id",
-        F.col("row_index").cast("bigint").alias("row_index"),
-        F.coalesce(_map_entries(record), F.array().cast(ENTRY_TYPE)).alias("entries"),
-    )
+    records = F.transform(lines, lambda line, i: _record(i, _map_entries(F.from_json(line, "map<string,string>"))))
+    return _file_rows(files, "jsonl", records)
 
 
-def parse_json(files: DataFrame) -> DataFrame:
-    """Records of 'json' files: an array of objects, or {field: {index: value}}."""
-    chosen = _text(files.filter(F.col("file_format") == "json"))
+def parse_json_files(files: DataFrame) -> DataFrame:
+    """Per file, the records of 'json' files: an array of objects, or {field: {index: value}}.
+
+    The column form is flattened to (index, field, value) cells and regrouped by
+    record, so no per-record step re-reads the whole document.
+    """
     is_array = F.ltrim(F.col("_text")).startswith("[")
+    text = _text(files.filter(F.col("file_format") == "json"))
 
-    as_array = chosen.filter(is_array).select(
+    arrays = text.filter(is_array).select(
         "file_id",
         "dataset_id",
-        F.posexplode(F.from_json("_text", "array<map<string,string>>")).alias("row_index", "_record"),
-    )
-    from_array = as_array.select(
-        "file_id",
-        "dataset_id",
-        F.col("row_index").cast("bigint").alias("row_index"),
-        F.coalesce(_map_entries(F.col("_record")), F.array().cast(ENTRY_TYPE)).alias("entries"),
+        F.transform(
+            F.from_json("_text", "array<map<string,string>>"), lambda m, i: _record(i, _map_entries(m))
+        ).cast(RECORDS_TYPE).alias("records"),
     )
 
-    columns = chosen.filter(~is_array).select(
-        "file_id", "dataset_id", F.from_json("_text", "map<string,map<string,string>>").alias("_columns")
+    columns = F.from_json("_text", "map<string,map<string,string>>")
+    cells = F.flatten(
+        F.transform(
+            F.map_entries(columns),
+            lambda e: F.transform(
+                F.map_entries(e["value"]),
+                lambda x: F.struct(x["key"].alias("index"), e["key"].alias("field"), x["value"].alias("value")),
+            ),
+        )
     )
-    indices = F.array_distinct(F.flatten(F.transform(F.map_values("_columns"), lambda inner: F.map_keys(inner))))
-    per_index = columns.select("file_id", "dataset_id", "_columns", F.explode(indices).alias("_index"))
-    cells = F.transform(
-        F.map_entries("_columns"),
-        lambda e: F.struct(
-            e["key"].alias("field"),
-            F.element_at(e["value"], F.col("_index")).alias("value"),
-            F.map_contains_key(e["value"], F.col("_index")).alias("present"),
-        ),
+    flat = text.filter(~is_array).select("file_id", "dataset_id", F.inline_outer(cells))
+    per_record = flat.filter(F.col("index").isNotNull()).groupBy("file_id", "dataset_id", "index").agg(
+        F.collect_list(F.struct("field", "value")).alias("entries")
     )
-    from_columns = per_index.select(
-        "file_id",
-        "dataset_id",
-        F.col("_index").cast("bigint").alias("row_index"),
-        F.transform(
-            F.filter(cells, lambda c: c["present"]),
-            lambda c: F.struct(c["field"].alias("field"), c["value"].alias("value")),
-        ).alias("entries"),
+    per_file = per_record.groupBy("file_id", "dataset_id").agg(
+        F.array_sort(F.collect_list(F.struct(F.col("index").cast("bigint").alias("row_index"), "entries"))).alias("records")
+    )
+    empty_documents = flat.filter(F.col("index").isNull()).select(
+        "file_id", "dataset_id", F.array().cast(RECORDS_TYPE).alias("records")
     )
-    return from_array.unionByName(from_columns)
+    columns_form = per_file.select("file_id", "dataset_id", F.col("records").cast(RECORDS_TYPE).alias("records"))
+    return arrays.unionByName(columns_form).unionByName(empty_documents)
+
+
+def parse_files(files: DataFrame) -> DataFrame:
+    """One row per file of any supported format: file_id, dataset_id and its records."""
+    return parse_delimited_files(files).unionByName(parse_jsonl_files(files)).unionByName(parse_json_files(files))
+
+
+def explode_records(parsed: DataFrame) -> DataFrame:
+    """One row per record: file_id, dataset_id, row_index, entries."""
+    return parsed.select("file_id", "dataset_id", F.inline("records"))
+
+
+def parse_delimited(files: DataFrame) -> DataFrame:
+    """Records of 'csv' and 'tsv' files, one row per record."""
+    return explode_records(parse_delimited_files(files))
+
+
+def parse_jsonl(files: DataFrame) -> DataFrame:
+    """Records of 'jsonl' files, one row per record."""
+    return explode_records(parse_jsonl_files(files))
+
+
+def parse_json(files: DataFrame) -> DataFrame:
+    """Records of 'json' files, one row per record."""
+    return explode_records(parse_json_files(files))
 
 
 def parse_records(files: DataFrame) -> DataFrame:
     """Records of every supported format, one row per record."""
-    return parse_delimited(files).unionByName(parse_jsonl(files)).unionByName(parse_json(files))
+    return explode_records(parse_files(files))
 
 
 def long_form(records: DataFrame) -> DataFrame:

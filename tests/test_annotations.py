@@ -11,7 +11,7 @@ import pytest
 
 from conftest import data_dir
 from paireval.operators import annotations
-from paireval.sources.annotation import long_form, parse_records
+from paireval.sources.annotation import long_form, parse_files, parse_records
 from paireval.sources.tables import SCHEMAS, read_table
 
 # The file contents below are made up for the tests.
@@ -62,7 +62,7 @@ def test_json_values_keep_their_text(spark, files):
 
 
 def test_alias_resolution_and_file_status(spark, files):
-    rows = annotations.resolve_column_aliases(parse_records(files)).collect()
+    rows = annotations.resolve_column_aliases(parse_files(files)).collect()
     status = {r.file_id: r.file_status for r in rows}
     canonical = {(r.file_id, r.field): r.canonical for r in rows}
     assert canonical[(101, " Sentence1 ")] == "premise"
@@ -70,12 +70,12 @@ def test_alias_resolution_and_file_status(spark, files):
     assert canonical[(101, "Class")] == "label"
     assert canonical[(101, "id")] is None
     assert status == {101: "ok", 102: "ambiguous", 103: "ok", 104: "ok", 105: "missing"}
-    missing = {(r.file_id, r.missing_column) for r in annotations.require_columns(parse_records(files)).collect()}
+    missing = {(r.file_id, r.missing_column) for r in annotations.require_columns(parse_files(files)).collect()}
     assert missing == {(105, "hypothesis")}
 
 
 def test_native_records_accept_reject_and_quarantine(spark, files):
-    accepted, rejected, quarantined = annotations.native_records(parse_records(files))
+    accepted, rejected, quarantined = annotations.native_records(parse_files(files))
     got = {r.record_id: (r.premise, r.hypothesis, r.label) for r in accepted.collect()}
     assert got == {1: ("a, b", 'say "hi" there', 0), 6: ("p6", "h6", 2), 8: ("p8", "h8", 1)}
     assert {(r.file_id, r.reason) for r in rejected.collect()} == {(102, "ambiguous"), (105, "missing")}
@@ -84,7 +84,7 @@ def test_native_records_accept_reject_and_quarantine(spark, files):
 
 
 def test_label_map_and_canonical_labels(spark, files):
-    records = parse_records(files)
+    records = parse_files(files)
     canon = {r.record_id: (r.raw, r.label_id, r.valid) for r in annotations.canonicalise_labels(records).collect()}
     assert canon[1] == ("E", 0, True)
     assert canon[4] == ("maybe", None, False)
