@@ -83,7 +83,8 @@ def resolve_column_aliases(parsed: DataFrame, aliases: dict = COLUMN_ALIASES) ->
     """One row per (file_id, field) of a file's header or keys, with its canonical
     name (null when none) and the file's status."""
     files = file_columns(parsed, aliases)
-    return files.select("file_id", "file_status", F.inline("columns")).select("file_id", "field", "canonical", "file_status")
+    fields = files.select("file_id", "file_status", F.inline_outer("columns")).filter(F.col("field").isNotNull())
+    return fields.select("file_id", "field", "canonical", "file_status")
 
 
 def require_columns(parsed: DataFrame, aliases: dict = COLUMN_ALIASES) -> DataFrame:
@@ -91,7 +92,8 @@ def require_columns(parsed: DataFrame, aliases: dict = COLUMN_ALIASES) -> DataFr
     files = file_columns(parsed, aliases)
     wanted = F.array(*[F.lit(c) for c in CANONICAL_COLUMNS])
     have = F.transform("columns", lambda x: x["canonical"])
-    return files.select("file_id", F.explode(F.array_except(wanted, have)).alias("missing_column"))
+    missing = files.select("file_id", F.explode_outer(F.array_except(wanted, have)).alias("missing_column"))
+    return missing.filter(F.col("missing_column").isNotNull())
 
 
 def _value(field_col: str):
@@ -103,10 +105,15 @@ def _value(field_col: str):
 
 
 def _ok_records(parsed: DataFrame, aliases: dict = COLUMN_ALIASES) -> DataFrame:
-    files = file_columns(parsed, aliases).filter(F.col("file_status") == "ok")
-    return files.select(
-        "file_id", "dataset_id", "premise_field", "hypothesis_field", "label_field", "id_field", F.inline("records")
+    # The status test sits inside the generator's input rather than in a filter:
+    # a filter on it would be pushed below the projections with the whole parse
+    # inlined into the predicate, parsing every file twice.
+    files = file_columns(parsed, aliases)
+    ok_records = F.when(F.col("file_status") == "ok", F.col("records"))
+    rows = files.select(
+        "file_id", "dataset_id", "premise_field", "hypothesis_field", "label_field", "id_field", F.inline_outer(ok_records)
     )
+    return rows.filter(F.col("row_index").isNotNull())
 
 
 def raw_records(parsed: DataFrame, aliases: dict = COLUMN_ALIASES) -> DataFrame:
@@ -147,7 +154,8 @@ def native_records(parsed: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     A file's status is computed in its own row, so none of this shuffles.
     """
     files = file_columns(parsed)
-    rejected = files.filter(F.col("file_status") != "ok").select("file_id", F.col("file_status").alias("reason"))
+    reasons = F.when(F.col("file_status") != "ok", F.array(F.col("file_status")))
+    rejected = files.select("file_id", F.explode_outer(reasons).alias("reason")).filter(F.col("reason").isNotNull())
     raw = _ok_records(parsed).select(
         "file_id",
         "dataset_id",

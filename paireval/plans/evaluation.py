@@ -11,7 +11,7 @@ from paireval.functions.labels import LABEL_NAMES
 from paireval.operators.compare import target_comparison
 from paireval.operators.metrics import accuracy, class_counts, metrics_summary, per_class_metrics, confusion_matrix
 from paireval.operators.scoring import prediction_table
-from paireval.plans.outputs import read_csv, read_json, write_csv, write_json, write_parquet
+from paireval.plans.outputs import read_csv, read_json, read_parquet, write_csv, write_json, write_parquet
 
 EVALUATION_SPLITS = ["test", "native"]
 
@@ -46,11 +46,17 @@ def evaluate_run_on_splits(
 ) -> DataFrame:
     """Writes prediction rows as UTF-8 CSV per run and split, a metrics JSON per run
     and split (accuracy, macro F1, per-class report, confusion matrix) and the test
-    accuracy against the dataset's target. Returns the prediction rows."""
-    chosen = chosen_step_rows(scored)
-    rows = prediction_table(chosen, texts).withColumnRenamed("idx", "example_id").select(*ROW_COLUMNS)
-    write_csv(rows, f"{out_dir}/predictions", partition_by=("run_id", "split"))
-    counts = class_counts(chosen)
+    accuracy against the dataset's target. Returns the prediction rows.
+
+    The rows are computed once and written as a table; every output reads it.
+    """
+    table = prediction_table(chosen_step_rows(scored), texts)
+    write_parquet(table, f"{out_dir}/rows")
+    rows = read_parquet(spark, f"{out_dir}/rows")
+    out_rows = rows.withColumnRenamed("idx", "example_id").select(*ROW_COLUMNS)
+    write_csv(out_rows, f"{out_dir}/predictions", partition_by=("run_id", "split"))
+    labelled = rows.select("run_id", "step", "split", F.col("gold_label_id").alias("gold"), F.col("pred_label_id").alias("pred"))
+    counts = class_counts(labelled, with_loss=False)
     write_json(metrics_summary(counts), f"{out_dir}/metrics", partition_by=("split",))
     write_parquet(target_comparison(accuracy(counts), runs, datasets), f"{out_dir}/target_comparison")
     return read_csv(spark, f"{out_dir}/predictions", ROW_SCHEMA).select(*ROW_COLUMNS)

@@ -154,8 +154,13 @@ def parse_files(files: DataFrame) -> DataFrame:
 
 
 def explode_records(parsed: DataFrame) -> DataFrame:
-    """One row per record: file_id, dataset_id, row_index, entries."""
-    return parsed.select("file_id", "dataset_id", F.inline("records"))
+    """One row per record: file_id, dataset_id, row_index, entries.
+
+    inline_outer plus a null filter, rather than inline, keeps Catalyst from
+    pushing an inferred size filter into (and so repeating) the parsing.
+    """
+    rows = parsed.select("file_id", "dataset_id", F.inline_outer("records"))
+    return rows.filter(F.col("row_index").isNotNull())
 
 
 def parse_delimited(files: DataFrame) -> DataFrame:
@@ -180,4 +185,5 @@ def parse_records(files: DataFrame) -> DataFrame:
 
 def long_form(records: DataFrame) -> DataFrame:
     """One row per (file_id, row_index, field) with the raw value."""
-    return records.select("file_id", "row_index", F.inline("entries"))
+    cells = records.select("file_id", "row_index", F.inline_outer("entries"))
+    return cells.filter(F.col("field").isNotNull())
