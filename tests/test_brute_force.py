@@ -96,3 +96,52 @@ def test_calibration_error(spark, folder):
         assert got[g].n_examples == n
         assert bf.isclose(got[g].ece, ece)
         assert 0.0 <= got[g].max_gap <= 1.0
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_scorecard_and_leaderboard(spark, folder, out_dir):
+    root = data_dir(folder)
+    runs = {r["run_id"]: r for r in bf.table(root, "runs")}
+    datasets = {d["dataset_id"]: d for d in bf.table(root, "datasets")}
+    sizes = {}
+    for p in bf.table(root, "pairs"):
+        key = (p["dataset_id"], p["split"])
+        sizes[key] = sizes.get(key, 0) + 1
+    acc = bf.accuracy(root)
+    best = {}
+    latest_entry = {}
+    for e in bf.table(root, "eval_log"):
+        if e["eval_accuracy"] is None:
+            continue
+        k = (e["run_id"], e["step"])
+        if k not in latest_entry or e["logged_at"] > latest_entry[k]["logged_at"]:
+            latest_entry[k] = e
+    for (run, step), e in latest_entry.items():
+        cand = (e["eval_accuracy"], -step, e["epoch"])
+        if run not in best or cand > best[run]:
+            best[run] = cand
+    card = {r.run_id: r for r in jobs.final_report(spark, root, out_dir=out_dir).collect()}
+    assert set(card) == set(runs)
+    for run, r in card.items():
+        d = runs[run]["dataset_id"]
+        assert (r.train_rows, r.validation_rows, r.test_rows) == tuple(sizes.get((d, s), 0) for s in ("train", "validation", "test"))
+        tests = [(n, a) for (rr, _, s), (n, a) in acc.items() if rr == run and s == "test"]
+        test_acc = sum(n * a for n, a in tests) / sum(n for n, _ in tests) if tests else None
+        assert bf.isclose(r.test_accuracy, test_acc)
+        target = datasets[d]["published_accuracy"]
+        assert bf.isclose(r.target, target)
+        if test_acc is not None and target is not None:
+            assert bf.isclose(r.difference, test_acc - target)
+            assert r.within_tolerance == (abs(round(test_acc - target, 9)) <= datasets[d]["tolerance_points"])
+        if run in best:
+            assert bf.isclose(r.best_validation_accuracy, best[run][0] * 100)
+            assert bf.isclose(r.selected_epoch, best[run][2])
+        else:
+            assert r.best_validation_accuracy is None
+    board = jobs.run_leaderboard(spark, root).collect()
+    by_dataset = {}
+    for r in board:
+        by_dataset.setdefault(r.dataset_id, []).append(r)
+    for rows in by_dataset.values():
+        ordered = sorted(rows, key=lambda r: (-r.test_accuracy, r.run_id))
+        assert [r.rank for r in ordered] == list(range(1, len(rows) + 1))
