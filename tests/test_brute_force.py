@@ -145,3 +145,63 @@ def test_scorecard_and_leaderboard(spark, folder, out_dir):
     for rows in by_dataset.values():
         ordered = sorted(rows, key=lambda r: (-r.test_accuracy, r.run_id))
         assert [r.rank for r in ordered] == list(range(1, len(rows) + 1))
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_probe_overlap_and_verdict(spark, folder):
+    root = data_dir(folder)
+    native = bf.native_records(root)
+    by_split = {}
+    for p in bf.table(root, "pairs"):
+        prem, hyp = bf.canonical(p["premise"]), bf.canonical(p["hypothesis"])
+        entry = by_split.setdefault((p["dataset_id"], p["split"]), (set(), set()))
+        if prem is not None:
+            entry[0].add(prem)
+            if hyp is not None:
+                entry[1].add((prem, hyp))
+    want = {}
+    totals = {}
+    for _, (_, d, prem, hyp, _) in native.items():
+        totals[d] = totals.get(d, 0) + 1
+    for d in totals:
+        for s in ("train", "validation", "test"):
+            premises, pairs = by_split.get((d, s), (set(), set()))
+            records = [v for v in native.values() if v[1] == d]
+            want[(d, s, "premise")] = (sum(v[2] in premises for v in records), totals[d])
+            want[(d, s, "pair")] = (sum((v[2], v[3]) in pairs for v in records), totals[d])
+    got = {(r.dataset_id, r.split, r.match): (r.native_rows, r.total_native) for r in jobs.probe_overlap(spark, root).collect()}
+    assert got == want
+
+    overlap = bf.split_overlap(root)
+    verdicts = {r.dataset_id: (list(r.contaminated), r.verdict) for r in jobs.contamination_verdict(spark, root).collect()}
+    for d, (names, verdict) in verdicts.items():
+        expected = sorted(f"{a}__vs__{b}" for (dd, a, b), n in overlap.items() if dd == d and a == "train" and n > 0)
+        assert names == expected
+        assert verdict == ("FAIL" if expected else "PASS")
+
+
+def test_approximate_counts_and_median(spark):
+    root = data_dir("sf0.1")
+    exact = {(r.dataset_id, r.split): r.unique_pairs for r in jobs.unique_pairs(spark, root).collect()}
+    approx = {(r.dataset_id, r.split): r.approx_unique_pairs for r in jobs.approx_unique_pairs(spark, root).collect()}
+    assert approx.keys() == exact.keys()
+    within = [abs(approx[k] - exact[k]) <= 0.02 * exact[k] for k in exact]
+    assert sum(within) >= 0.95 * len(within)
+
+    ranges = {d["dataset_id"]: (d["script_lo"], d["script_hi"]) for d in bf.table(root, "datasets")}
+    pooled = {}
+    for p in bf.table(root, "pairs"):
+        lo, hi = ranges[p["dataset_id"]]
+        for t in (p["premise"], p["hypothesis"]):
+            c = bf.canonical(t)
+            pooled.setdefault((p["dataset_id"], p["split"]), []).append(0.0 if c is None else bf.letter_ratio(c, lo, hi))
+    for r in jobs.script_profile_full(spark, root).collect():
+        ratios = sorted(pooled[(r.dataset_id, r.split)])
+        n = len(ratios)
+        assert r.texts == n
+        assert bf.isclose(r.mean_ratio, sum(ratios) / n)
+        assert bf.isclose(r.min_ratio, ratios[0])
+        assert bf.isclose(r.pct_texts_above, 100.0 * sum(x > 0.9 for x in ratios) / n)
+        below = sum(x < r.median_ratio for x in ratios)
+        at_most = sum(x <= r.median_ratio for x in ratios)
+        assert below <= n / 2 + 0.01 * n and at_most >= n / 2 - 0.01 * n
