@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from paireval.operators import annotations as annotation_ops
 from paireval.operators import checkpoints as checkpoint_ops
 from paireval.operators import compare as compare_ops
-from paireval.operators import integrity as integrity_ops
 from paireval.operators import leakage as leakage_ops
 from paireval.operators import metrics as metric_ops
 from paireval.operators import pairs as pair_ops

@@ -15,14 +15,19 @@ from pyspark.sql import SparkSession
 # SQL settings the jobs are designed around. Adaptive execution re-plans joins by
 # their measured size and splits skewed shuffle partitions; the window group limit
 # lets a per-group top-n (the seeded sample, the head subset) cut each group to n
-# rows on the map side, before the shuffle, for n up to the threshold.
+# rows on the map side, before the shuffle, for n up to the threshold. They only
+# change plans, never results, so jobs apply them to the session they are given.
 JOB_SQL_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.optimizer.windowGroupLimitThreshold": "100000",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
+}
+
+# Further settings for sessions this module builds.
+SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.execution.arrow.pyspark.enabled": "true",
 }
 
 _fallback_dirs: dict = {}
@@ -42,9 +47,8 @@ def build_session(master: str = "local[*]", app_name: str = "paireval", shuffle_
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
-        .config("spark.sql.execution.arrow.pyspark.enabled", "true")
     )
-    for key, value in JOB_SQL_SETTINGS.items():
+    for key, value in {**JOB_SQL_SETTINGS, **SESSION_SETTINGS}.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
 

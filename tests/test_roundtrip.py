@@ -73,3 +73,13 @@ def test_audit_writes_report_and_manifest_and_gates(spark, out_dir):
     if any(r.passed is False for r in verdicts):
         with pytest.raises(AuditFailure):
             jobs.dataset_integrity_audit(spark, root, enforce=True, out_dir=out_dir)
+
+
+def test_metrics_store_replaces_only_the_rewritten_run(spark, out_dir):
+    root = data_dir("sf0.01")
+    t = jobs.Tables(spark, root)
+    scored = jobs.scored(t)
+    full = metrics_store_roundtrip(spark, scored, out_dir).toPandas()
+    one_run = int(full["run_id"].min())
+    again = metrics_store_roundtrip(spark, scored.filter(F.col("run_id") == one_run), out_dir)
+    assert_same_rows(again, full)
