@@ -474,3 +474,11 @@ def per_genre_accuracy(spark: SparkSession, root: str) -> DataFrame:
 def calibration_error(spark: SparkSession, root: str, bins: int = 10) -> DataFrame:
     """Expected calibration error of softmax confidence per run, checkpoint and split."""
     return metric_ops.calibration_error(scored(_tables(spark, root)), bins=bins)
+
+
+def tokenise_pairs(spark: SparkSession, root: str, max_length: int = 128) -> DataFrame:
+    """Model inputs (ids, segment ids, mask) of every canonical pair, at most max_length long."""
+    from paireval.operators import tokenise as tokenise_ops
+
+    canonical, _ = pair_ops.canonical_pairs(_tables(spark, root).pairs())
+    return tokenise_ops.tokenise_pairs(canonical, max_length)
