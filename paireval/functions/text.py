@@ -13,7 +13,10 @@ pandas UDF.
 
 from __future__ import annotations
 
+import sys
+
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
@@ -24,6 +27,11 @@ from pyspark.sql.types import StringType
 WHITESPACE_RUN = r"(?U)[\s\x{1C}-\x{1F}]+"
 
 
+# The UDF runs in Python workers; shipping this module's functions by value
+# means executors need no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
 @pandas_udf(StringType())
 def _nfc(texts: pd.Series) -> pd.Series:
     import unicodedata
