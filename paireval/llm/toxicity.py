@@ -72,7 +72,7 @@ def fit(features: list[np.ndarray], shares: list[np.ndarray], labels: np.ndarray
     rates = (1.2, 0.02, 0.05)
     usable = np.array([i for i, f in enumerate(features) if len(f)], int)
     if len(set(labels[usable].tolist())) < 2:
-        steps = 0
+        return Model(np.zeros(size, np.float32), 0.0)
     waiting = np.zeros(0, int)
     for step in range(steps):
         if len(waiting) < TEXTS_PER_STEP:
