@@ -13,6 +13,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from paireval.llm.frames import share
+from paireval.llm.words import mix
+
 SCHEMA = "bucket int, kind int, payload binary"
 _ARROW = pa.schema([("bucket", pa.int32()), ("kind", pa.int32()), ("payload", pa.binary())])
 
@@ -28,7 +31,7 @@ def split(keys: np.ndarray, buckets: int, *arrays: np.ndarray) -> Iterator[tuple
         yield int(i), keys[cuts[i] : cuts[i + 1]], *(a[cuts[i] : cuts[i + 1]] for a in arrays)
 
 
-def batch(rows: list[tuple[int, int, bytes]]) -> pa.RecordBatch:
+def packed(rows: list[tuple[int, int, bytes]]) -> pa.RecordBatch:
     """Rows (bucket, kind, payload) as an Arrow batch."""
     columns = list(zip(*rows)) if rows else [[], [], []]
     return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, _ARROW)], schema=_ARROW)
@@ -65,3 +68,40 @@ def gather(
                 pass
 
     return blocks.repartition(buckets, "bucket").sortWithinPartitions("bucket", "kind").mapInArrow(run, schema)
+
+
+def _places(ids: np.ndarray, size: int) -> np.ndarray:
+    return mix(ids.view(np.uint64)) >> np.uint64(64 - size.bit_length() + 1)
+
+
+def id_filter(ids: DataFrame, size: int = 1 << 26) -> Callable[[np.ndarray], np.ndarray]:
+    """A function for tasks that tells which of many ids may be among the `ids` of a table.
+
+    It finds all of them, and others the more often the more ids there are, so a join has to
+    follow. What is sent to the tasks is a map of `size` bits, whatever the number of ids.
+    """
+    ranges = 16
+
+    def mark(batches):
+        for batch in batches:
+            places = np.unique(_places(np.array(batch.column(0)), size)).astype(np.int64)
+            parts = np.searchsorted(places, np.arange(ranges + 1) * (size // ranges))
+            yield packed([(i, 0, places[parts[i] : parts[i + 1]].tobytes()) for i in range(ranges)])
+
+    def merge(bucket, payloads):
+        own = np.zeros(size // ranges, bool)
+        for _, places in payloads:
+            own[np.frombuffer(places, np.int64) - bucket * (size // ranges)] = True
+        yield packed([(bucket, 0, np.packbits(own).tobytes())])
+
+    marked = gather(ids.select(ids.columns[0]).mapInArrow(mark, SCHEMA), ranges, merge, SCHEMA).collect()
+    bits = np.zeros((ranges, size // ranges // 8), np.uint8)
+    for bucket, _, payload in marked:
+        bits[bucket] = np.frombuffer(payload, np.uint8)
+    shared = share(ids.sparkSession, bits.ravel())
+
+    def among(values: np.ndarray) -> np.ndarray:
+        place = _places(values, size)
+        return (shared()[place >> np.uint64(3)] >> (7 - (place & np.uint64(7))).astype(np.uint8)) & 1 == 1
+
+    return among

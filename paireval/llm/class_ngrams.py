@@ -77,7 +77,7 @@ def count_words(texts: DataFrame, buckets: int) -> DataFrame:
             keys, counts, ending = _counted(*(np.concatenate(x) for x in zip(*held)))
             held.clear()
             parts = blocks.split(keys, buckets, counts, ending)
-            return blocks.batch([(i, 0, k.tobytes() + c.tobytes() + e.astype(np.int64).tobytes()) for i, k, c, e in parts])
+            return blocks.packed([(i, 0, k.tobytes() + c.tobytes() + e.astype(np.int64).tobytes()) for i, k, c, e in parts])
 
         for batch in batches:
             words, ending = _read(batch.column(0))
@@ -157,14 +157,14 @@ def count_neighbours(texts: DataFrame, frequent: Vocabulary) -> np.ndarray:
             cells = np.flatnonzero(part)
             if len(cells):
                 rows.append((i, 0, np.concatenate([cells, part[cells]]).astype(np.int64).tobytes()))
-        yield blocks.batch(rows)
+        yield blocks.packed(rows)
 
     def add(bucket, payloads):
         total = np.zeros(-(-TYPES * TYPES // ranges), np.int64)
         for _, payload in payloads:
             cells, counts = np.frombuffer(payload, np.int64).reshape(2, -1)
             total[cells] += counts
-        yield blocks.batch([(bucket, 0, total.tobytes())])
+        yield blocks.packed([(bucket, 0, total.tobytes())])
 
     rows = blocks.gather(texts.mapInArrow(count, blocks.SCHEMA), ranges, add, blocks.SCHEMA).collect()
     matrix = np.zeros(TYPES * TYPES, np.int64)
@@ -288,7 +288,7 @@ def score(documents: DataFrame, model: Model, counts: DataFrame) -> DataFrame:
             _, known = _find(shared().vocabulary, words.hashes)
             ids = np.repeat(batch.column(0).to_numpy(), np.diff(words.bounds))
             parts = blocks.split(words.hashes[~known], shared().buckets, ids[~known])
-            yield blocks.batch([(i, 1, k.tobytes() + d.tobytes()) for i, k, d in parts])
+            yield blocks.packed([(i, 1, k.tobytes() + d.tobytes()) for i, k, d in parts])
 
     def look_up(_, payloads):
         keys, numbers = np.zeros(0, np.uint64), np.zeros(0, np.int64)
