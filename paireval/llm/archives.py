@@ -48,7 +48,7 @@ def write_archives(pages: DataFrame, folder: str) -> None:
     """Writes one WARC record per row of `pages` (page_id, url, html) to gzipped files in `folder`.
 
     Null html counts as empty. Line breaks in a url are left out, so that they
-    can't end the header. Files hold about 32 MB before compression.
+    can't end the header. Files hold 32 MB before compression, if pages are of average length.
     """
     payload = F.coalesce(F.col("html"), F.lit(""))
     rows = pages.select(
@@ -59,8 +59,8 @@ def write_archives(pages: DataFrame, folder: str) -> None:
         F.sha2(payload, 256).alias("payload_digest"),
     )
     headers = stored(rows.select("page_id", "payload_bytes", "payload_digest"), "page-headers")
-    size = headers.agg(F.sum("payload_bytes")).first()[0] or 0
-    files = int(size // ARCHIVE_BYTES) + 1
+    average = headers.agg(F.avg("payload_bytes")).first()[0] or 0
+    per_file = int(ARCHIVE_BYTES / (average + 1000)) + 1
     now = datetime.datetime.now(datetime.timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     revisit = F.col("refers_to").isNotNull()
     record_id = lambda page: F.concat(F.lit("<urn:page:"), page.cast("string"), F.lit(">"))
@@ -86,11 +86,10 @@ def write_archives(pages: DataFrame, folder: str) -> None:
         F.col("http"),
         F.when(revisit, F.lit("")).otherwise(F.col("payload")),
     )
-    joined = rows.repartition(files, "page_id").join(resolve_revisits(headers), "page_id", "left")
+    joined = rows.join(resolve_revisits(headers), "page_id", "left")
     # The text writer puts the two line breaks that end a record behind each row.
-    joined.withColumn("http", http).select(record.alias("value")).write.option("lineSep", "\r\n\r\n").option(
-        "compression", "gzip"
-    ).text(folder)
+    writer = joined.withColumn("http", http).select(record.alias("value")).write
+    writer.options(lineSep="\r\n\r\n", compression="gzip", maxRecordsPerFile=per_file).text(folder)
 
 
 def _records(data: bytes):
