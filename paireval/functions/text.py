@@ -78,9 +78,10 @@ def script_ratio(text: Column, lo: Column, hi: Column) -> Column:
     pattern is built per row; Spark keeps the last compiled pattern, which makes
     this cheap when rows of one dataset arrive together.
     """
-    in_range = F.format_string("[\\p{L}&&[\\x{%X}-\\x{%X}]]", lo, hi)
-    letters = F.regexp_count(text, F.lit("\\p{L}"))
-    inside = F.regexp_count(text, in_range)
+    outside = F.format_string("[^\\x{%X}-\\x{%X}]+", lo, hi)
+    only_letters = F.regexp_replace(text, F.lit("\\P{L}+"), F.lit(""))
+    letters = F.length(only_letters)
+    inside = F.length(F.regexp_replace(only_letters, outside, F.lit("")))
     ratio = F.when(letters > 0, inside.cast("double") / letters.cast("double")).otherwise(F.lit(0.0))
     return F.when(text.isNotNull(), ratio)
 

@@ -196,6 +196,12 @@ def probe_overlap(spark: SparkSession, root: str) -> DataFrame:
     return leakage_ops.probe_overlap(t.pairs(), native_accepted(t))
 
 
+def leaked_native_records(spark: SparkSession, root: str) -> DataFrame:
+    """Native records whose premise or whole pair stands in a benchmark split, to review them one by one."""
+    t = _tables(spark, root)
+    return leakage_ops.leaked_native_records(t.pairs(), native_accepted(t))
+
+
 def native_split_profile(spark: SparkSession, root: str) -> DataFrame:
     """Rows, labels and script ratio of canonical native records per dataset."""
     t = _tables(spark, root)
@@ -463,6 +469,16 @@ def train_pair_classifier(spark: SparkSession, root: str, out_dir: str | None =
     return training_plan.train_pair_classifier(spark, t.pairs(), out)
 
 
+def score_saved_classifier(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Accuracy of each dataset's saved classifier on its test split and native records, and their gap."""
+    from paireval.plans import training as training_plan
+
+    t = _tables(spark, root)
+    out = out_dir or job_dir(spark, root, "score_saved_classifier")
+    training_plan.fit_and_save(spark, t.pairs(), out)
+    return training_plan.score_saved_classifier(spark, t.pairs(), native_accepted(t), f"{out}/model", out)
+
+
 def per_genre_accuracy(spark: SparkSession, root: str) -> DataFrame:
     """Accuracy per run, checkpoint, benchmark split and source genre of the pair."""
     t = _tables(spark, root)

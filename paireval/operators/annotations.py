@@ -63,7 +63,8 @@ def file_columns(parsed: DataFrame, aliases: dict = COLUMN_ALIASES) -> DataFrame
     and `file_status`: 'ambiguous' when two fields map to one canonical name, else
     'missing' when a canonical name has no field, else 'ok'. Everything is
     computed inside the file's row."""
-    fields = F.array_distinct(F.flatten(F.transform("records", lambda r: F.transform(r["entries"], lambda e: e["field"]))))
+    keys = F.array_distinct(F.flatten(F.transform("records", lambda r: F.transform(r["entries"], lambda e: e["field"]))))
+    fields = F.coalesce("header", keys)
     columns = F.transform(fields, lambda f: F.struct(f.alias("field"), canonical_column(f, aliases).alias("canonical")))
     out = parsed.withColumn("columns", columns)
     counts = [F.size(F.filter("columns", _is_canonical(c))) for c in CANONICAL_COLUMNS]
@@ -83,7 +84,7 @@ def resolve_column_aliases(parsed: DataFrame, aliases: dict = COLUMN_ALIASES) ->
     """One row per (file_id, field) of a file's header or keys, with its canonical
     name (null when none) and the file's status."""
     files = file_columns(parsed, aliases)
-    fields = files.select("file_id", "file_status", F.inline_outer("columns")).filter(F.col("field").isNotNull())
+    fields = files.select("file_id", "file_status", F.inline_outer(F.array_distinct("columns"))).filter(F.col("field").isNotNull())
     return fields.select("file_id", "field", "canonical", "file_status")
 
 

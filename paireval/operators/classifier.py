@@ -96,7 +96,8 @@ def score(
 
     Returns (pair_id, dataset_id, label, alpha, pred, prob): one row per input
     row and candidate, pred the first class with the highest posterior and prob
-    its posterior probability. Features never seen in training are ignored.
+    its posterior probability. Features never seen in training are ignored. Rows
+    of a dataset without training rows get equal probabilities and so the first class.
     """
     exploded = rows.select("pair_id", "dataset_id", "label", F.explode_outer("features").alias("feature"))
     matched = exploded.join(feature_counts, ["dataset_id", "feature"], "left")
@@ -105,7 +106,7 @@ def score(
         F.count_if(found).alias("m"),
         *[F.sum(F.log(F.col(f"c{c}") + a)).alias(f"s{c}_{i}") for i, a in enumerate(alphas) for c in range(k)],
     )
-    base = sums.join(stats, "dataset_id")
+    base = sums.join(stats, "dataset_id", "left").fillna(0, [c for c in stats.columns if c != "dataset_id"])
     n_total = sum((F.col(f"n{c}") for c in range(1, k)), F.col("n0"))
     m = F.col("m")
     candidates = []
@@ -113,7 +114,9 @@ def score(
         scores = []
         for c in range(k):
             prior = F.log((F.col(f"n{c}") + a) / (n_total + a * k))
-            likelihood = F.coalesce(F.col(f"s{c}_{i}"), F.lit(0.0)) - m * F.log(F.col(f"t{c}") + a * F.col("vocabulary"))
+            likelihood = F.coalesce(F.col(f"s{c}_{i}"), F.lit(0.0)) - F.when(
+                m > 0, m * F.log(F.col(f"t{c}") + a * F.col("vocabulary"))
+            ).otherwise(0.0)
             scores.append(prior + likelihood)
         top = F.greatest(*scores)
         exps = [F.exp(s - top) for s in scores]

@@ -100,7 +100,7 @@ def unique_pairs(pairs: DataFrame) -> DataFrame:
     )
 
 
-def approx_unique_pairs(pairs: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_unique_pairs(pairs: DataFrame, rsd: float = 0.005) -> DataFrame:
     """Exact rows and HyperLogLog++ distinct pair count per dataset and split."""
     keyed = with_canonical_texts(pairs.select("dataset_id", "split", "premise", "hypothesis"))
     return keyed.groupBy("dataset_id", "split").agg(

@@ -64,8 +64,8 @@ def evaluate_run_on_splits(
 
 def short_form_predictions(scored: DataFrame, raw_texts: DataFrame, out_dir: str, show_reports: bool = True) -> None:
     """Writes, per run and split, the input columns premise, hypothesis, label plus
-    predicted_label (texts as delivered), and prints the class report and the
-    confusion matrix of every run and split."""
+    predicted_label (texts as delivered), writes the class report and the confusion
+    matrix of every run and split as tables, and prints both pooled over runs."""
     rows = scored.filter(F.col("split").isin(EVALUATION_SPLITS))
     kind = F.when(F.col("split") == "native", F.lit("native")).otherwise(F.lit("benchmark"))
     joined = rows.withColumn("split_kind", kind).join(raw_texts, ["split_kind", "example_id"], "left")
@@ -73,12 +73,16 @@ def short_form_predictions(scored: DataFrame, raw_texts: DataFrame, out_dir: str
         "run_id", "split", "premise", "hypothesis", F.col("gold").alias("label"), F.col("pred").alias("predicted_label")
     )
     write_csv(short, f"{out_dir}/short_predictions", partition_by=("run_id", "split"))
+    counts = class_counts(rows, ["run_id", "split"])
+    write_parquet(per_class_metrics(counts, ["run_id", "split"]), f"{out_dir}/class_report")
+    write_parquet(confusion_matrix(counts, ["run_id", "split"]), f"{out_dir}/confusion_matrix")
     if show_reports:
-        counts = class_counts(rows, ["run_id", "split"])
-        per_class_metrics(counts, ["run_id", "split"]).orderBy("run_id", "split", "label").show(100, truncate=False)
-        confusion_matrix(counts, ["run_id", "split"]).groupBy("run_id", "split", "gold").pivot(
+        # Three rows per evaluation split, however many runs there are.
+        pooled = class_counts(rows, ["split"])
+        per_class_metrics(pooled, ["split"]).orderBy("split", "label").show(truncate=False)
+        confusion_matrix(pooled, ["split"]).groupBy("split", "gold").pivot(
             "pred", list(range(len(LABEL_NAMES)))
-        ).agg(F.first("n")).orderBy("run_id", "split", "gold").show(100, truncate=False)
+        ).agg(F.first("n")).orderBy("split", "gold").show(truncate=False)
 
 
 def export_predictions_csv(spark: SparkSession, rows: DataFrame, out_dir: str) -> DataFrame:

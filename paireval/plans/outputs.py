@@ -31,11 +31,16 @@ CSV_READ = {
 }
 
 
+def _writer(df: DataFrame, partition_by: tuple, replace: str):
+    # Rows of a partition come together first (Spark splits large ones), so that
+    # the number of files follows the data, not tasks times partitions.
+    dealt = df.hint("rebalance", *partition_by) if partition_by else df
+    writer = dealt.write.mode("overwrite").option("partitionOverwriteMode", replace)
+    return writer.partitionBy(*partition_by) if partition_by else writer
+
+
 def write_parquet(df: DataFrame, path: str, partition_by: tuple = (), replace: str = "static") -> None:
-    writer = df.write.mode("overwrite").option("partitionOverwriteMode", replace)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    _writer(df, partition_by, replace).parquet(path)
 
 
 def read_parquet(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
@@ -46,10 +51,7 @@ def read_parquet(spark: SparkSession, path: str, schema: str | None = None) -> D
 
 
 def write_csv(df: DataFrame, path: str, partition_by: tuple = (), replace: str = "static") -> None:
-    writer = df.write.mode("overwrite").option("partitionOverwriteMode", replace).options(**CSV_WRITE)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.csv(path)
+    _writer(df, partition_by, replace).options(**CSV_WRITE).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -57,10 +59,7 @@ def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 
 def write_json(df: DataFrame, path: str, partition_by: tuple = (), replace: str = "static") -> None:
-    writer = df.write.mode("overwrite").option("partitionOverwriteMode", replace).option("encoding", "UTF-8")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.json(path)
+    _writer(df, partition_by, replace).option("encoding", "UTF-8").json(path)
 
 
 def read_json(spark: SparkSession, path: str, schema: str) -> DataFrame:

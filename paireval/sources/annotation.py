@@ -5,8 +5,9 @@ Each row of the input holds one whole file (`content`, UTF-8) and its format:
 records are split out with regular expressions and `from_json`, so no file is
 ever gathered on the driver or regrouped through a shuffle.
 
-The parsed form is one row per file: (file_id, dataset_id, records) where each
-record is (row_index, entries) and entries is array<struct<field, value>> in
+The parsed form is one row per file: (file_id, dataset_id, header, records). The
+header holds the field names of a delimited file as written, repeated ones
+included; it is null for JSON, whose names stand in the records. Each record is (row_index, entries) and entries is array<struct<field, value>> in
 the file's own field order, with field names exactly as written. Keeping a
 file's records in its row lets per-file checks (which fields the file has) run
 without a shuffle. `explode_records` gives one row per record and `long_form`
@@ -21,28 +22,41 @@ from pyspark.sql import functions as F
 ENTRY_TYPE = "array<struct<field:string,value:string>>"
 RECORDS_TYPE = "array<struct<row_index:bigint,entries:array<struct<field:string,value:string>>>>"
 
-# One record of a delimited file: quoted fields (which may hold separators,
-# doubled quotes and line breaks) and unquoted text, up to an unquoted line break.
-_RECORD = r'((?:"(?:[^"]++|"")*+"|[^"\r\n]++)*+)(?:\r?\n|\z)'
+# A quoted part, which may hold separators, doubled quotes and line breaks. A quote
+# has that meaning only at the start of a field; elsewhere it is an ordinary character.
+_QUOTED = r'"(?:[^"]++|"")*+"'
+
+# Whatever stands between two numbers of a JSON text (strings as a whole), and a number.
+_BEFORE_NUMBER = r'\G((?:[^"\d\-]++|"(?:[^"\\]++|\\.)*+")*+)(-?\d[\d.eE+\-]*+)'
 
 
 def _field_pattern(sep: str) -> str:
-    # A field follows the start of the record or a separator; it is either a
-    # quoted field or a run of characters that are neither separators nor quotes.
-    return '(?:^|' + sep + ')("(?:[^"]++|"")*+"|[^' + sep + '"]*+)'
+    return f"(?:{_QUOTED}[^{sep}\\r\\n]*+|[^{sep}\\r\\n]*+)"
+
+
+def _record_pattern(sep: str) -> str:
+    field = _field_pattern(sep)
+    return rf"({field}(?:{sep}{field})*+)(?:\r\n|\n|\r|\z)"
 
 
 def _unquote(field: Column) -> Column:
-    quoted = field.startswith('"') & field.endswith('"') & (F.length(field) >= 2)
-    inner = F.substring(field, F.lit(2), F.length(field) - 2)
-    return F.when(quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+    # Text behind the closing quote belongs to the field as it stands.
+    inner = F.regexp_extract(field, f"(?s)^({_QUOTED})", 1)
+    text = F.replace(F.substring(inner, F.lit(2), F.length(inner) - 2), F.lit('""'), F.lit('"'))
+    return F.when(F.length(inner) >= 2, F.concat(text, F.substring(field, F.length(inner) + 1, F.length(field)))).otherwise(field)
 
 
 def _split_fields(record: Column, sep: str) -> Column:
-    fields = F.regexp_extract_all(record, F.lit(_field_pattern(sep)), 1)
+    # With a separator before the first field too, no match is ever empty.
+    fields = F.regexp_extract_all(F.concat(F.lit(sep), record), F.lit(f"{sep}({_field_pattern(sep)})"), 1)
     return F.transform(fields, _unquote)
 
 
+def _numbers_as_text(document: Column) -> Column:
+    """The JSON text with its numbers in quotes, so that they are read as they are written."""
+    return F.regexp_replace(document, _BEFORE_NUMBER, '$1"$2"')
+
+
 def _text(files: DataFrame) -> DataFrame:
     return files.withColumn("_text", F.decode("content", "UTF-8"))
 
@@ -51,9 +65,10 @@ def _record(row_index, entries) -> Column:
     return F.struct(row_index.cast("bigint").alias("row_index"), entries.alias("entries"))
 
 
-def _file_rows(files: DataFrame, fmt: str, records: Column) -> DataFrame:
+def _file_rows(files: DataFrame, fmt: str, records: Column, header: Column | None = None) -> DataFrame:
     chosen = _text(files.filter(F.col("file_format") == fmt))
-    return chosen.select("file_id", "dataset_id", records.cast(RECORDS_TYPE).alias("records"))
+    names = (F.lit(None) if header is None else header).cast("array<string>").alias("header")
+    return chosen.select("file_id", "dataset_id", names, records.cast(RECORDS_TYPE).alias("records"))
 
 
 def _delimited_record(sep: str):
@@ -83,13 +98,13 @@ def parse_delimited_files(files: DataFrame) -> DataFrame:
     """
     parts = []
     for fmt, sep in (("csv", ","), ("tsv", "\t")):
-        lines = F.filter(F.regexp_extract_all("_text", F.lit(_RECORD), 1), lambda r: F.length(r) > 0)
+        lines = F.filter(F.regexp_extract_all("_text", F.lit(_record_pattern(sep)), 1), lambda r: F.length(r) > 0)
         header = _split_fields(F.try_element_at(lines, F.lit(1)), sep)
         data = F.slice(lines, 2, F.greatest(F.size(lines) - 1, F.lit(0)))
         with_header = F.zip_with(
             data, F.array_repeat(header, F.size(data)), lambda line, h: F.struct(line.alias("line"), h.alias("header"))
         )
-        parts.append(_file_rows(files, fmt, F.transform(with_header, _delimited_record(sep))))
+        parts.append(_file_rows(files, fmt, F.transform(with_header, _delimited_record(sep)), header))
     return parts[0].unionByName(parts[1])
 
 
@@ -102,7 +117,7 @@ def _map_entries(m: Column) -> Column:
 
 def parse_jsonl_files(files: DataFrame) -> DataFrame:
     """Per file, the records of 'jsonl' files: one object per non-empty line, numbers kept as text."""
-    lines = F.filter(F.split("_text", r"\r?\n"), lambda line: F.length(F.trim(line)) > 0)
+    lines = F.filter(F.split(_numbers_as_text(F.col("_text")), r"\r?\n"), lambda line: F.length(F.trim(line)) > 0)
     records = F.transform(lines, lambda line, i: _record(i, _map_entries(F.from_json(line, "map<string,string>"))))
     return _file_rows(files, "jsonl", records)
 
@@ -114,7 +129,7 @@ def parse_json_files(files: DataFrame) -> DataFrame:
     record, so no per-record step re-reads the whole document.
     """
     is_array = F.ltrim(F.col("_text")).startswith("[")
-    text = _text(files.filter(F.col("file_format") == "json"))
+    text = _text(files.filter(F.col("file_format") == "json")).withColumn("_text", _numbers_as_text(F.col("_text")))
 
     arrays = text.filter(is_array).select(
         "file_id",
@@ -145,11 +160,12 @@ def parse_json_files(files: DataFrame) -> DataFrame:
         "file_id", "dataset_id", F.array().cast(RECORDS_TYPE).alias("records")
     )
     columns_form = per_file.select("file_id", "dataset_id", F.col("records").cast(RECORDS_TYPE).alias("records"))
-    return arrays.unionByName(columns_form).unionByName(empty_documents)
+    parsed = arrays.unionByName(columns_form).unionByName(empty_documents)
+    return parsed.select("file_id", "dataset_id", F.lit(None).cast("array<string>").alias("header"), "records")
 
 
 def parse_files(files: DataFrame) -> DataFrame:
-    """One row per file of any supported format: file_id, dataset_id and its records."""
+    """One row per file of any supported format: file_id, dataset_id, header and records."""
     return parse_delimited_files(files).unionByName(parse_jsonl_files(files)).unionByName(parse_json_files(files))
 
 
