@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paireval.llm import decontamination, line_windows, packing, set_join, toxicity
+from paireval.llm import blocks, decontamination, line_windows, packing, set_join, toxicity
 from paireval.llm.frames import prepare, stored
 from paireval.llm.queries import fold, read
 
@@ -43,7 +43,7 @@ def keep_one_of_near_copies(spark: SparkSession, documents: DataFrame, folder: s
     prepare(spark)
     groups = set_join.link_documents(documents)
     copies = groups.where("doc_id != component_id").select("doc_id").distinct()
-    return documents.join(copies, "doc_id", "left_anti").select(documents.columns)
+    return blocks.without_ids(documents, stored(copies, "copies"))
 
 
 def drop_benchmark_passages(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:

@@ -10,8 +10,10 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from paireval.llm.frames import share
 from paireval.llm.words import mix
@@ -105,3 +107,19 @@ def id_filter(ids: DataFrame, size: int = 1 << 26) -> Callable[[np.ndarray], np.
         return (shared()[place >> np.uint64(3)] >> (7 - (place & np.uint64(7))).astype(np.uint8)) & 1 == 1
 
     return among
+
+
+def without_ids(frame: DataFrame, ids: DataFrame) -> DataFrame:
+    """Rows of `frame` whose value in the column of `ids` isn't there.
+
+    Only rows that may be among them are shuffled; the others, texts and all, stay where they are.
+    """
+    column = ids.columns[0]
+    among = id_filter(ids)
+
+    def check(values: pd.Series) -> pd.Series:
+        return pd.Series(among(values.to_numpy(np.int64)))
+
+    maybe = F.pandas_udf(check, "boolean")
+    doubtful = maybe(F.col(column).cast("long"))
+    return frame.where(~doubtful).unionByName(frame.where(doubtful).join(ids, column, "left_anti").select(frame.columns))

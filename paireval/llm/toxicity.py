@@ -21,7 +21,7 @@ from paireval.llm.words import NOT_ALPHANUMERIC, character_grams, find_words
 BITS = 17
 SIZES = (3, 4, 5)
 DIMENSIONS = 8
-TRAINING_ROWS = {1: 3000, 0: 4500}  # most texts of each label that the model is fitted on
+TRAINING_ROWS = {1: 2000, 0: 3000}  # most texts of each label that the model is fitted on
 STEPS = 350
 TEXTS_PER_STEP = 256
 PADDING = 400  # features without meaning that every average holds, so that a few words alone prove little
@@ -72,7 +72,7 @@ def fit(features: list[np.ndarray], shares: list[np.ndarray], labels: np.ndarray
     rates = (1.2, 0.02, 0.05)
     usable = np.array([i for i, f in enumerate(features) if len(f)], int)
     if len(set(labels[usable].tolist())) < 2:
-        return Model(np.zeros(size, np.float32), 0.0)
+        return Model(np.zeros(size, np.float32), -5.0)  # nothing is known to be harmful
     waiting = np.zeros(0, int)
     for step in range(steps):
         if len(waiting) < TEXTS_PER_STEP:
@@ -102,7 +102,7 @@ def train(documents: DataFrame, labels: DataFrame, usable: Column, rows: dict[in
 
     `usable` says of a row of `labels` whether its label may be learnt from. A document that is
     labelled more than once counts as harmful if any label says so. Without
-    texts of both labels the model gives every text the same score.
+    texts of both labels the model gives every text the same low score.
     """
     chosen = None
     known = labels.where(usable).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
