@@ -21,8 +21,10 @@ from paireval.llm.queries import fold, read
 def drop_toxic(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
     """Documents that the classifier, trained on the labelled ones, finds harmless."""
     prepare(spark)
-    model = toxicity.train(documents, read(spark, folder, "labels"), fold(5) != 0)
-    return toxicity.score(documents, model).where("toxicity < 0.5").select(documents.columns)
+    texts = documents.select("doc_id", "text")
+    model = toxicity.train(texts, read(spark, folder, "labels"), fold(5) != 0)
+    harmful = toxicity.score(texts, model, keep=["doc_id"]).where("toxicity >= 0.5").select("doc_id")
+    return blocks.without_ids(documents, stored(harmful, "harmful"))
 
 
 def cut_repeated_lines(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
@@ -49,8 +51,9 @@ def keep_one_of_near_copies(spark: SparkSession, documents: DataFrame, folder: s
 def drop_benchmark_passages(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
     """Documents in which no window of a benchmark item occurs."""
     prepare(spark)
-    found = decontamination.find_benchmark_windows(documents, read(spark, folder, "benchmark"))
-    return found.where(F.size("spans") == 0).select(documents.columns)
+    texts = documents.select("doc_id", "text")
+    found = decontamination.find_benchmark_windows(texts, read(spark, folder, "benchmark"), keep=["doc_id"])
+    return blocks.without_ids(documents, stored(found.where(F.size("spans") > 0).select("doc_id"), "contaminated"))
 
 
 def pack_sequences(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
