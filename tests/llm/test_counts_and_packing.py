@@ -9,7 +9,7 @@ import pytest
 import sys
 
 sys.path.insert(0, os.path.dirname(__file__))
-import corpus  # noqa
+import corpus
 from paireval.llm import packing, token_lengths
 
 
