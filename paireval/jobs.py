@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from paireval.operators import annotations as annotation_ops
 from paireval.operators import checkpoints as checkpoint_ops
 from paireval.operators import compare as compare_ops
+from paireval.operators import difficulty as difficulty_ops
 from paireval.operators import leakage as leakage_ops
 from paireval.operators import metrics as metric_ops
 from paireval.operators import pairs as pair_ops
@@ -152,10 +153,13 @@ def script_ratio(spark: SparkSession, root: str) -> DataFrame:
     return script_ops.pair_script_ratios(t.pairs(), t.datasets())
 
 
-def script_profile(spark: SparkSession, root: str, n: int = 3000, seed: int = 42) -> DataFrame:
-    """Script gate over a seeded sample per dataset and split."""
+def script_profile(spark: SparkSession, root: str, n: int = 3000, seed: int = 42, enforce: bool = False) -> DataFrame:
+    """Script gate over a seeded sample per dataset and split; with `enforce`, raises when one fails."""
     t = _tables(spark, root)
-    return script_ops.script_profile(t.pairs(), t.datasets(), n, seed)
+    profile = script_ops.script_profile(t.pairs(), t.datasets(), n, seed)
+    if enforce:
+        script_ops.enforce_script(profile)
+    return profile
 
 
 def script_profile_full(spark: SparkSession, root: str) -> DataFrame:
@@ -498,3 +502,44 @@ def tokenise_pairs(spark: SparkSession, root: str, max_length: int = 128) -> Dat
 
     canonical, _ = pair_ops.canonical_pairs(_tables(spark, root).pairs())
     return tokenise_ops.tokenise_pairs(canonical, max_length)
+
+
+# ---- benchmark and run reviews ---------------------------------------------
+
+
+def leak_free_accuracy(spark: SparkSession, root: str) -> DataFrame:
+    """Every accuracy with and without the examples already seen in training."""
+    t = _tables(spark, root)
+    return leakage_ops.leak_free_accuracy(scored(t), t.pairs(), native_accepted(t))
+
+
+def run_to_run_variation(spark: SparkSession, root: str) -> DataFrame:
+    """Spread of test accuracy among runs trained with the same settings."""
+    t = _tables(spark, root)
+    return compare_ops.run_to_run_variation(compare_ops.test_and_native(scored(t, with_native=False)), t.runs())
+
+
+def never_learned_examples(spark: SparkSession, root: str) -> DataFrame:
+    """Validation examples that no checkpoint of any run gets right, to review their labels."""
+    t = _tables(spark, root)
+    return difficulty_ops.never_learned_examples(scored(t, with_native=False), t.pairs())
+
+
+def label_giveaway_words(spark: SparkSession, root: str) -> DataFrame:
+    """Hypothesis words of the train split that give the label away without the premise."""
+    train, _ = pair_ops.canonical_pairs(_tables(spark, root).pairs().filter(F.col("split") == "train"))
+    return difficulty_ops.label_giveaway_words(train)
+
+
+def split_difficulty_profile(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Lengths, word overlap and unseen words of benchmark splits and native records, side by side."""
+    from paireval.plans.outputs import read_parquet, write_parquet
+
+    t = _tables(spark, root)
+    columns = ["dataset_id", "split", "premise", "hypothesis", "label"]
+    benchmark, _ = pair_ops.canonical_pairs(t.pairs())
+    native = native_accepted(t).withColumn("split", F.lit(leakage_ops.NATIVE_SPLIT))
+    found = difficulty_ops.example_words(benchmark.select(*columns).unionByName(native.select(*columns)))
+    path = f"{out_dir or job_dir(spark, root, 'split_difficulty_profile')}/example_words"
+    write_parquet(found, path)
+    return difficulty_ops.split_difficulty_profile(read_parquet(spark, path))

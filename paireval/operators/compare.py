@@ -143,3 +143,30 @@ def enforce_benchmark_metrics(card: DataFrame) -> None:
     missing = [r.run_id for r in card.filter(F.col("test_accuracy").isNull()).select("run_id").collect()]
     if missing:
         raise MissingMetricsError(f"benchmark test metrics missing for runs {sorted(missing)}")
+
+
+def run_to_run_variation(scores: DataFrame, runs: DataFrame) -> DataFrame:
+    """Spread of test accuracy among runs with the same dataset, model, learning rate and batch size.
+
+    `scores` has run_id and test_accuracy; runs without one are left out. same_seed_spread is the
+    largest difference between two runs that also share their seed, null when no two do.
+    """
+    setting = ["dataset_id", "model_name", "learning_rate", "batch_size"]
+    accuracy = F.col("test_accuracy")
+    scored = runs.join(scores.filter(accuracy.isNotNull()).select("run_id", "test_accuracy"), "run_id")
+    per_seed = scored.groupBy(*setting, "seed").agg(
+        F.count("*").alias("n"),
+        F.sum(accuracy).alias("total"),
+        F.max(accuracy).alias("highest"),
+        F.min(F.struct(accuracy, F.col("run_id"))).alias("lowest"),
+    )
+    lowest = F.min("lowest")
+    return per_seed.groupBy(*setting).agg(
+        F.sum("n").alias("n_runs"),
+        F.count("*").alias("n_seeds"),
+        (F.sum("total") / F.sum("n")).alias("mean_accuracy"),
+        lowest["test_accuracy"].alias("lowest_accuracy"),
+        F.max("highest").alias("highest_accuracy"),
+        lowest["run_id"].alias("lowest_run_id"),
+        F.max(F.when(F.col("n") > 1, F.col("highest") - F.col("lowest")["test_accuracy"])).alias("same_seed_spread"),
+    )

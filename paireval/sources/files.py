@@ -10,13 +10,16 @@ from delimited files and canonicalised like any other raw label.
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paireval.functions.labels import canonical_label
+from paireval.functions.labels import canonical_label, is_valid_label
+from paireval.functions.text import normalise_text
 
 REQUIRED = ["premise", "hypothesis", "label"]
+LISTED_LABELS = 100  # bad labels that an error message names
 _CSV = {"header": "true", "quote": '"', "escape": '"', "encoding": "UTF-8", "multiLine": "true", "nullValue": "\u0000"}
 
 
@@ -79,6 +82,32 @@ def load_splits(spark: SparkSession, paths: dict) -> DataFrame:
     return out.withColumn("label", canonical_label(F.col("raw_label")))
 
 
+class LabelRangeError(ValueError):
+    """Raised when a split file has labels that aren't a class."""
+
+
+def load_benchmark_splits(spark: SparkSession, paths: dict, normalise: bool = True, keep: tuple = ()) -> DataFrame:
+    """Named splits as one strict table: `keep`, split, premise, hypothesis, label.
+
+    Texts are put in canonical form unless `normalise` is off, which leaves them as
+    written. `keep` names further columns of the files, such as partition folders. A missing file, an
+    unknown file type, a missing column or a label outside the classes raises an error.
+    """
+    parts = []
+    for name, path in paths.items():
+        rows = read_split(spark, path)
+        require_columns(rows, [*REQUIRED, *keep])
+        label = F.expr("try_cast(label AS int)")
+        bad = [r[0] for r in rows.filter(~F.coalesce(is_valid_label(label), F.lit(False))).select("label").distinct().take(LISTED_LABELS)]
+        if bad:
+            raise LabelRangeError(f"{path} has labels that are no class, such as {bad}")
+        if _format_of(path) in ("csv", "tsv"):  # Spark reads an empty field without quotes as null
+            rows = rows.fillna("", ["premise", "hypothesis"])
+        texts = [(normalise_text(F.col(c)) if normalise else F.col(c)).alias(c) for c in ("premise", "hypothesis")]
+        parts.append(rows.select(*keep, F.lit(name).alias("split"), *texts, label.alias("label")))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def write_splits(df: DataFrame, path: str) -> None:
     """Writes premise, hypothesis and label as Parquet, one folder per split."""
     df.select("split", "premise", "hypothesis", "label").write.mode("overwrite").option(
