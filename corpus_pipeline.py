@@ -10,6 +10,8 @@ written as Parquet and read back, so a failed run loses one stage at most.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,13 +20,25 @@ from paireval.llm.frames import prepare, stored
 from paireval.llm.queries import fold, read
 
 
+def _without_found(documents: DataFrame, judge: Callable[[DataFrame, list[str]], DataFrame], name: str) -> DataFrame:
+    """Documents for which `judge` says no in the column `goes`.
+
+    `judge` gets a table with `text` and the columns to keep. Documents go by
+    their doc_id; those without one are judged row by row.
+    """
+    found = judge(documents.select("doc_id", "text"), ["doc_id"]).where("goes and doc_id is not null").select("doc_id")
+    unnamed = documents.where("doc_id is null").select("text", F.struct(*documents.columns).alias("document"))
+    kept = judge(unnamed, ["document"]).where("not goes").select("document.*")
+    return blocks.without_ids(documents.where("doc_id is not null"), stored(found, name)).unionByName(kept)
+
+
 def drop_toxic(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
     """Documents that the classifier, trained on the labelled ones, finds harmless."""
     prepare(spark)
     texts = documents.select("doc_id", "text")
     model = toxicity.train(texts, read(spark, folder, "labels"), fold(5) != 0)
-    harmful = toxicity.score(texts, model, keep=["doc_id"]).where("toxicity >= 0.5").select("doc_id")
-    return blocks.without_ids(documents, stored(harmful, "harmful"))
+    judge = lambda rows, keep: toxicity.score(rows, model, keep=keep).withColumn("goes", F.col("toxicity") >= 0.5)
+    return _without_found(documents, judge, "harmful")
 
 
 def cut_repeated_lines(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
@@ -41,7 +55,10 @@ def cut_repeated_lines(spark: SparkSession, documents: DataFrame, folder: str) -
 
 
 def keep_one_of_near_copies(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
-    """The document with the smallest doc_id of each group that shares 80 % of its five-word shingles."""
+    """The document with the smallest doc_id of each group that shares 80 % of its five-word shingles.
+
+    Documents without a doc_id stay.
+    """
     prepare(spark)
     groups = set_join.link_documents(documents)
     copies = groups.where("doc_id != component_id").select("doc_id").distinct()
@@ -51,9 +68,9 @@ def keep_one_of_near_copies(spark: SparkSession, documents: DataFrame, folder: s
 def drop_benchmark_passages(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
     """Documents in which no window of a benchmark item occurs."""
     prepare(spark)
-    texts = documents.select("doc_id", "text")
-    found = decontamination.find_benchmark_windows(texts, read(spark, folder, "benchmark"), keep=["doc_id"])
-    return blocks.without_ids(documents, stored(found.where(F.size("spans") > 0).select("doc_id"), "contaminated"))
+    benchmark = read(spark, folder, "benchmark")
+    find = lambda rows, keep: decontamination.find_benchmark_windows(rows, benchmark, keep=keep)
+    return _without_found(documents, lambda *x: find(*x).withColumn("goes", F.size("spans") > 0), "contaminated")
 
 
 def pack_sequences(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:

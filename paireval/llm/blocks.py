@@ -81,8 +81,10 @@ def id_filter(ids: DataFrame, size: int = 1 << 26) -> Callable[[np.ndarray], np.
 
     It finds all of them, and others the more often the more ids there are, so a join has to
     follow. What is sent to the tasks is a map of `size` bits, whatever the number of ids.
+    Null ids match nothing and are left out; the function takes arrays of 64-bit integers.
     """
     ranges = 16
+    column = F.col(ids.columns[0])
 
     def mark(batches):
         for batch in batches:
@@ -96,7 +98,7 @@ def id_filter(ids: DataFrame, size: int = 1 << 26) -> Callable[[np.ndarray], np.
             own[np.frombuffer(places, np.int64) - bucket * (size // ranges)] = True
         yield packed([(bucket, 0, np.packbits(own).tobytes())])
 
-    marked = gather(ids.select(ids.columns[0]).mapInArrow(mark, SCHEMA), ranges, merge, SCHEMA).collect()
+    marked = gather(ids.where(column.isNotNull()).select(column.cast("long")).mapInArrow(mark, SCHEMA), ranges, merge, SCHEMA).collect()
     bits = np.zeros((ranges, size // ranges // 8), np.uint8)
     for bucket, _, payload in marked:
         bits[bucket] = np.frombuffer(payload, np.uint8)
@@ -110,7 +112,7 @@ def id_filter(ids: DataFrame, size: int = 1 << 26) -> Callable[[np.ndarray], np.
 
 
 def without_ids(frame: DataFrame, ids: DataFrame) -> DataFrame:
-    """Rows of `frame` whose value in the column of `ids` isn't there.
+    """Rows of `frame` whose value in the column of `ids` isn't there; those with a null value stay.
 
     Only rows that may be among them are shuffled; the others, texts and all, stay where they are.
     """
@@ -121,5 +123,6 @@ def without_ids(frame: DataFrame, ids: DataFrame) -> DataFrame:
         return pd.Series(among(values.to_numpy(np.int64)))
 
     maybe = F.pandas_udf(check, "boolean")
-    doubtful = maybe(F.col(column).cast("long"))
+    # One null would turn the integers of its whole batch into floats.
+    doubtful = F.col(column).isNotNull() & maybe(F.coalesce(F.col(column).cast("long"), F.lit(0)))
     return frame.where(~doubtful).unionByName(frame.where(doubtful).join(ids, column, "left_anti").select(frame.columns))
