@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paireval.llm.frames import annotate, share, text_bytes
+from paireval.llm.frames import annotate, share, stored, text_bytes
 from paireval.llm.words import NOT_ALPHANUMERIC, find_words, grams
 
 WINDOW = 10
@@ -90,7 +90,8 @@ def find_benchmark_windows(
     left out; items with one id are one item. `keep` names the input columns that stay, all by default.
 
     At most `block_bytes` of benchmark text are sent to the tasks at once. A
-    larger benchmark is searched in several passes, whose findings are joined.
+    larger benchmark is searched in several passes over a written copy of the documents,
+    whose rows are numbered, and the findings of each row are put together.
     """
     spark = documents.sparkSession
     benchmark = benchmark.select("item_id", "text").where("item_id is not null and text is not null")
@@ -103,19 +104,21 @@ def find_benchmark_windows(
         passes.append(_scanner(share(spark, _windows(rows, window))))
     if blocks == 1:
         return annotate(documents, passes[0], _FIELDS, keep=keep)
+    kept = [c for c in (documents.columns if keep is None else keep) if c not in _FIELDS]
+    number = F.monotonically_increasing_id().alias("_row")
+    rows = stored(documents.select(*dict.fromkeys([*kept, "text"]), number), "numbered-documents")
     found = None
     for scan in passes:
-        own = annotate(documents.select("doc_id", "text"), scan, _FIELDS, keep=["doc_id"]).distinct()
+        own = annotate(rows.select("_row", "text"), scan, _FIELDS, keep=["_row"])
         found = own if found is None else found.unionByName(own)
-    union = found.groupBy(F.col("doc_id").alias("_doc")).agg(
+    union = found.groupBy("_row").agg(
         F.max("n_words").alias("n_words"),
         F.flatten(F.collect_list("spans")).alias("_spans"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"),
     )
-    joined = documents.drop(*_FIELDS).join(union, F.col("doc_id") == F.col("_doc")).drop("_doc")
+    joined = rows.join(union, "_row").select(*kept, "n_words", "items", "_spans")
     fix = lambda batch: {"spans": [merged(s) for s in batch.column("_spans").to_pylist()]}
-    kept = [c for c in joined.columns if c != "_spans"]
-    return annotate(joined, fix, {"spans": _FIELDS["spans"]}, keep=kept).select(*(keep or documents.drop(*_FIELDS).columns), *_FIELDS)
+    return annotate(joined, fix, {"spans": _FIELDS["spans"]}, keep=[*kept, "n_words", "items"]).select(*kept, *_FIELDS)
 
 
 def summary(found: DataFrame) -> DataFrame:
