@@ -10,9 +10,12 @@ on to the next larger one until a sequence is compatible.
 from __future__ import annotations
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from paireval.llm import set_join
+from paireval.llm.frames import stored
+
 CAPACITY = 8192
 DOCUMENTS_PER_GROUP = 4096
 
@@ -48,7 +51,7 @@ def best_fit(documents: list[tuple], capacity: int) -> list[tuple]:
     bit = lambda kind, value: 0 if value is None else 1 << bits.setdefault(kind, {}).setdefault(value, len(bits[kind]))
     by_room: list[list[_Sequence]] = [[] for _ in range(capacity + 1)]
     rooms = 0  # bit r is set if a sequence has room r left
-    for length, doc_id, start, source, cluster in sorted(rests, key=lambda x: (-x[0], x[1], x[2])):
+    for length, doc_id, start, source, cluster in sorted(rests, key=lambda x: (-x[0], x[1] is None, x[1] or 0, x[2])):
         s, c = bit("source", source), bit("cluster", cluster)
         best = None
         fitting = rooms >> length << length
@@ -105,12 +108,28 @@ def pack(lengths: DataFrame, capacity: int = CAPACITY, group_rows: int = DOCUMEN
     return rows.groupBy("_group").applyInArrow(run, _RESULT)
 
 
+def _copy_number() -> Column:
+    """A number that texts share if they are equal but for case and white space at their ends."""
+    return F.xxhash64(F.lower(F.trim(F.coalesce("text", F.lit("")))))
+
+
 def byte_lengths(documents: DataFrame) -> DataFrame:
     """Input of `pack` for byte-level models: UTF-8 bytes of each text; equal texts form a cluster."""
-    text = F.coalesce(F.col("text"), F.lit(""))
-    return documents.select(
-        "doc_id",
-        F.octet_length(text).alias("length"),
-        F.col("source").cast("string"),
-        F.xxhash64(F.lower(F.trim(text))).alias("cluster"),
-    )
+    length = F.octet_length(F.coalesce("text", F.lit(""))).alias("length")
+    return documents.select("doc_id", length, F.col("source").cast("string"), _copy_number().alias("cluster"))
+
+
+def linked_byte_lengths(documents: DataFrame) -> DataFrame:
+    """Input of `pack` for any texts: UTF-8 bytes of each text; near copies form a cluster.
+
+    Near copies are linked by 80 % of their five-word shingles. Texts without words, or
+    without a doc_id and an equal one that has it, form clusters with equal texts.
+    """
+
+    def measure(rows: DataFrame) -> DataFrame:
+        length = F.octet_length(F.coalesce("text", F.lit(""))).alias("length")
+        return rows.select("doc_id", "text", length, F.col("source").cast("string"), _copy_number().alias("copy"))
+
+    linked = set_join.link_documents(documents, extend=measure)
+    cluster = F.coalesce(F.when(F.col("n_shingles") > 0, F.col("component_id")), F.col("copy")).alias("cluster")
+    return stored(linked.select("doc_id", "length", "source", cluster), "byte-lengths")

@@ -49,8 +49,8 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
-    """Places of all documents in byte-level training sequences without two texts of one source or two copies."""
-    return packing.pack(packing.byte_lengths(read(spark, folder, "documents")))
+    """Places of all documents in byte-level training sequences without two texts of one source or two near copies."""
+    return packing.pack(packing.linked_byte_lengths(read(spark, folder, "documents")))
 
 
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
