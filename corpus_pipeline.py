@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from paireval.llm import blocks, decontamination, line_windows, packing, set_join, toxicity
 from paireval.llm.frames import prepare, stored
-from paireval.llm.queries import fold, read
+from paireval.llm.queries import fold, read, vocabulary_path
 
 
 def _without_found(documents: DataFrame, judge: Callable[[DataFrame, list[str]], DataFrame], name: str) -> DataFrame:
@@ -74,9 +74,9 @@ def drop_benchmark_passages(spark: SparkSession, documents: DataFrame, folder: s
 
 
 def pack_sequences(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
-    """Places of the documents in byte-level training sequences."""
+    """Places of the documents in training sequences of tokens."""
     prepare(spark)
-    return packing.pack(packing.byte_lengths(documents))
+    return packing.pack(packing.token_lengths_of(documents, vocabulary_path()))
 
 
 STAGES = [

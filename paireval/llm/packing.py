@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paireval.llm import set_join
+from paireval.llm import set_join, token_lengths
 from paireval.llm.frames import stored
 
 CAPACITY = 8192
@@ -119,17 +119,24 @@ def byte_lengths(documents: DataFrame) -> DataFrame:
     return documents.select("doc_id", length, F.col("source").cast("string"), _copy_number().alias("cluster"))
 
 
-def linked_byte_lengths(documents: DataFrame) -> DataFrame:
-    """Input of `pack` for any texts: UTF-8 bytes of each text; near copies form a cluster.
+def token_lengths_of(documents: DataFrame, vocabulary: str) -> DataFrame:
+    """Input of `pack` for texts without near copies: tokens of each text; equal texts form a cluster."""
+    texts = documents.select("doc_id", "text", F.col("source").cast("string"), _copy_number().alias("cluster"))
+    lengths = token_lengths.encoded_lengths(texts, vocabulary).select("doc_id", F.col("n_tokens").alias("length"), "source", "cluster")
+    return stored(lengths, "token-lengths")
+
+
+def linked_token_lengths(documents: DataFrame, vocabulary: str) -> DataFrame:
+    """Input of `pack` for any texts: tokens of each text; near copies form a cluster.
 
     Near copies are linked by 80 % of their five-word shingles. Texts without words, or
     without a doc_id and an equal one that has it, form clusters with equal texts.
     """
 
     def measure(rows: DataFrame) -> DataFrame:
-        length = F.octet_length(F.coalesce("text", F.lit(""))).alias("length")
-        return rows.select("doc_id", "text", length, F.col("source").cast("string"), _copy_number().alias("copy"))
+        texts = rows.select("doc_id", "text", F.col("source").cast("string"), _copy_number().alias("copy"))
+        return token_lengths.encoded_lengths(texts, vocabulary)
 
     linked = set_join.link_documents(documents, extend=measure)
     cluster = F.coalesce(F.when(F.col("n_shingles") > 0, F.col("component_id")), F.col("copy")).alias("cluster")
-    return stored(linked.select("doc_id", "length", "source", cluster), "byte-lengths")
+    return stored(linked.select("doc_id", F.col("n_tokens").alias("length"), "source", cluster), "token-lengths")

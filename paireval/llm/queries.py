@@ -33,14 +33,19 @@ def fold(folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % folds
 
 
+def vocabulary_path(tokenizers: str | None = None) -> str:
+    """The vocabulary file in the folder `tokenizers`, by default the one that TOKENIZER_DIR names."""
+    return os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], VOCABULARY_FILE)
+
+
 def token_length_table(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
     """Documents per encoded length, with what each context limit would keep and cut.
 
     `tokenizers` is the folder of the vocabulary file, by default the one that TOKENIZER_DIR names.
     """
-    vocabulary = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], VOCABULARY_FILE)
     documents = read(spark, folder, "documents").select("text")
-    return token_lengths.length_histogram(token_lengths.encoded_lengths(documents, vocabulary).select("n_tokens"))
+    lengths = token_lengths.encoded_lengths(documents, vocabulary_path(tokenizers))
+    return token_lengths.length_histogram(lengths.select("n_tokens"))
 
 
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
@@ -48,9 +53,13 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     return graph_search.nearest_neighbours(read(spark, folder, "embeddings"), F.col("vec_id") % 100 == 0)
 
 
-def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
-    """Places of all documents in byte-level training sequences without two texts of one source or two near copies."""
-    return packing.pack(packing.linked_byte_lengths(read(spark, folder, "documents")))
+def packed_sequences(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Places of all documents in training sequences of tokens without two texts of one source or two near copies.
+
+    `tokenizers` is the folder of the vocabulary file, by default the one that TOKENIZER_DIR names.
+    """
+    documents = read(spark, folder, "documents")
+    return packing.pack(packing.linked_token_lengths(documents, vocabulary_path(tokenizers)))
 
 
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:

@@ -92,15 +92,17 @@ def test_packing_of_texts(spark):
     assert packing.pack(table.limit(0)).count() == 0
 
 
-def test_packing_parts_near_copies(spark, tmp_path):
+def test_packing_counts_tokens_and_parts_near_copies(spark, tmp_path):
     near = corpus.words(1, 100)
     texts = [" ".join(near), " ".join([*near[:-1], "other"]), "the same " * 3000, " \n", " \n"]
     rows = [(i, t, f"s{i}") for i, t in enumerate(texts)] + [(None, texts[0], "s9"), (None, "no id", "s10"), (None, "No id", "s11")]
     spark.createDataFrame(rows, "doc_id long, text string, source string").write.parquet(f"{tmp_path}/documents.parquet")
-    clusters = packing.linked_byte_lengths(spark.read.parquet(f"{tmp_path}/documents.parquet"))
+    folder = os.environ["TOKENIZER_DIR"]
+    clusters = packing.linked_token_lengths(spark.read.parquet(f"{tmp_path}/documents.parquet"), queries.vocabulary_path(folder))
     by_source = {r.source: r.cluster for r in clusters.collect()}
     assert by_source["s0"] == by_source["s1"] == by_source["s9"] and by_source["s3"] == by_source["s4"]
     assert by_source["s10"] == by_source["s11"] and len(set(by_source.values())) == 4
-    places = queries.packed_sequences(spark, str(tmp_path)).collect()
+    places = queries.packed_sequences(spark, str(tmp_path), folder).collect()
     sequence = {r.doc_id: r.sequence_id for r in places if r.doc_id is not None}
     assert sequence[0] != sequence[1]
+    assert len(texts[2]) > packing.CAPACITY and [r.start for r in places if r.doc_id == 2] == [0]
