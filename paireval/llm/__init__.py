@@ -15,6 +15,9 @@ Modules:
   class_ngrams      class-based language model
   archives          deduplicated WARC files
   set_join          documents linked by the overlap of their shingles
+  chat_format       conversations as text with a loss mask, turn order checked
+  filter_audit      what quality filters remove in every order
+  vector_codes      vectors as short codes, codebooks searched by a metric tree
   queries           one function of (spark, data_folder) per job
 
 Functions that run inside tasks are shipped by value, so executors need numpy

@@ -14,8 +14,8 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paireval.llm import archives, class_ngrams, decontamination, graph_search, language, line_windows, packing
-from paireval.llm import set_join, token_lengths, toxicity
+from paireval.llm import archives, class_ngrams, decontamination, filter_audit, graph_search, language, line_windows
+from paireval.llm import packing, set_join, token_lengths, toxicity, vector_codes
 from paireval.llm.frames import prepare
 from paireval.session import shared_dir
 
@@ -118,3 +118,14 @@ def archived_pages(spark: SparkSession, folder: str, archive: str | None = None)
 def linked_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share at least 90 % of their three-word shingles."""
     return set_join.link_documents(read(spark, folder, "documents"), words_each=3, percent=90)
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five quality filters remove from each language, in every order they could run in."""
+    documents, labels = read(spark, folder, "documents"), read(spark, folder, "labels")
+    return filter_audit.interactions(filter_audit.count_failures(documents, labels))
+
+
+def compressed_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """All vectors as 16-byte codes, with what each code and each label loses."""
+    return vector_codes.compress(read(spark, folder, "embeddings"))
