@@ -27,6 +27,7 @@ from paireval.operators import training_log as log_ops
 from paireval.plans import audit as audit_plan
 from paireval.plans import evaluation as evaluation_plan
 from paireval.plans import ingest as ingest_plan
+from paireval.plans.outputs import read_parquet, write_parquet
 from paireval.session import apply_job_settings, shared_dir
 from paireval.sources.annotation import long_form, parse_delimited, parse_files, parse_json, parse_jsonl
 from paireval.sources.tables import Tables
@@ -59,6 +60,11 @@ def scored(t: Tables, with_native: bool = True) -> DataFrame:
     return scoring_ops.scored_rows(t.predictions(), gold, native)
 
 
+def scored_once(t: Tables, with_native: bool = True) -> DataFrame:
+    """Scored test and native rows of one checkpoint per run."""
+    return compare_ops.rows_of_one_checkpoint(scored(t, with_native), t.predictions())
+
+
 def example_texts(t: Tables) -> DataFrame:
     """(split_kind, example_id, premise, hypothesis) for benchmark pairs (as delivered)
     and native records (canonical)."""
@@ -180,10 +186,12 @@ def split_overlap(spark: SparkSession, root: str) -> DataFrame:
     return leakage_ops.split_overlap(_split_keys(_tables(spark, root)))
 
 
-def contamination_verdict(spark: SparkSession, root: str, enforce: bool = False) -> DataFrame:
-    """PASS or FAIL per dataset; with `enforce`, raises ContaminationError on any FAIL."""
+def contamination_verdict(spark: SparkSession, root: str, enforce: bool = False, out_dir: str | None = None) -> DataFrame:
+    """PASS or FAIL per dataset, written as a table; with `enforce`, raises ContaminationError on any FAIL."""
     keys = _split_keys(_tables(spark, root))
-    verdicts = leakage_ops.contamination_verdict(keys, leakage_ops.split_overlap(keys))
+    path = f"{out_dir or job_dir(spark, root, 'contamination_verdict')}/verdicts"
+    write_parquet(leakage_ops.contamination_verdict(keys, leakage_ops.split_overlap(keys)), path)
+    verdicts = read_parquet(spark, path)
     if enforce:
         leakage_ops.enforce_verdicts(verdicts)
     return verdicts
@@ -362,8 +370,6 @@ def train_run_summary(spark: SparkSession, root: str, out_dir: str | None = None
     """Per-run summary of the validation trajectory; written with the trajectory."""
     t = _tables(spark, root)
     out = out_dir or job_dir(spark, root, "train_run_summary")
-    from paireval.plans.outputs import read_parquet, write_parquet
-
     write_parquet(log_ops.validation_curve(t.eval_log()), f"{out}/trajectory")
     write_parquet(log_ops.train_run_summary(t.eval_log()), f"{out}/summary")
     return read_parquet(spark, f"{out}/summary").select(
@@ -411,13 +417,13 @@ def run_leaderboard(spark: SparkSession, root: str) -> DataFrame:
 
 
 def predict_test_and_native(spark: SparkSession, root: str, out_dir: str | None = None, show_reports: bool = True) -> DataFrame:
-    """Short-form scoring of test and native sets per run with both accuracies and the gap.
+    """Short-form scoring of test and native sets by one checkpoint per run, with both accuracies and the gap.
 
     Writes per-split prediction files (input columns plus predicted_label) and,
     with `show_reports`, prints the class report and confusion matrix per split.
     """
     t = _tables(spark, root)
-    rows = scored(t)
+    rows = scored_once(t)
     out = out_dir or job_dir(spark, root, "predict_test_and_native")
     raw_texts = example_texts(t).filter(F.col("split_kind") == "benchmark").unionByName(_native_raw_texts(t))
     evaluation_plan.short_form_predictions(rows, raw_texts, out, show_reports)
@@ -427,10 +433,10 @@ def predict_test_and_native(spark: SparkSession, root: str, out_dir: str | None
 def final_report(spark: SparkSession, root: str, enforce: bool = False, out_dir: str | None = None) -> DataFrame:
     """Scorecard per run, written as a table; with `enforce`, raises when a run lacks test metrics."""
     t = _tables(spark, root)
-    card = compare_ops.scorecard(t.runs(), t.datasets(), t.pairs("dataset_id", "split"), compare_ops.test_and_native(scored(t)), t.eval_log())
+    accuracies = compare_ops.test_and_native(scored_once(t))
+    pairs = t.pairs("dataset_id", "split")
+    card = compare_ops.scorecard(t.runs(), t.datasets(), pairs, t.expected_sizes(), accuracies, t.eval_log())
     out = out_dir or job_dir(spark, root, "final_report")
-    from paireval.plans.outputs import read_parquet, write_parquet
-
     write_parquet(card, f"{out}/scorecard")
     written = read_parquet(spark, f"{out}/scorecard").select(*card.columns)
     if enforce:
@@ -516,7 +522,7 @@ def leak_free_accuracy(spark: SparkSession, root: str) -> DataFrame:
 def run_to_run_variation(spark: SparkSession, root: str) -> DataFrame:
     """Spread of test accuracy among runs trained with the same settings."""
     t = _tables(spark, root)
-    return compare_ops.run_to_run_variation(compare_ops.test_and_native(scored(t, with_native=False)), t.runs())
+    return compare_ops.run_to_run_variation(compare_ops.test_and_native(scored_once(t, with_native=False)), t.runs())
 
 
 def never_learned_examples(spark: SparkSession, root: str) -> DataFrame:
@@ -533,8 +539,6 @@ def label_giveaway_words(spark: SparkSession, root: str) -> DataFrame:
 
 def split_difficulty_profile(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Lengths, word overlap and unseen words of benchmark splits and native records, side by side."""
-    from paireval.plans.outputs import read_parquet, write_parquet
-
     t = _tables(spark, root)
     columns = ["dataset_id", "split", "premise", "hypothesis", "label"]
     benchmark, _ = pair_ops.canonical_pairs(t.pairs())

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from paireval.operators.pairs import split_size_check
 from paireval.operators.training_log import evaluations
 
 TEST = "test"
@@ -74,6 +75,13 @@ def run_leaderboard(gaps: DataFrame, runs: DataFrame) -> DataFrame:
     )
 
 
+def rows_of_one_checkpoint(scored: DataFrame, predictions: DataFrame) -> DataFrame:
+    """Test and native rows of one step per run: the largest with test predictions, or with native ones if it has none."""
+    step_with = lambda split: F.max(F.when(F.col("split") == split, F.col("step")))
+    steps = predictions.groupBy("run_id").agg(F.coalesce(step_with(TEST), step_with(NATIVE)).alias("step"))
+    return scored.filter(F.col("split").isin(TEST, NATIVE)).join(steps, ["run_id", "step"], "left_semi")
+
+
 def test_and_native(scored: DataFrame) -> DataFrame:
     """Per run: scored test and native rows and their accuracies, with the gap."""
     rows = scored.filter(F.col("split").isin(TEST, NATIVE))
@@ -97,11 +105,15 @@ def test_and_native(scored: DataFrame) -> DataFrame:
 
 
 def scorecard(
-    runs: DataFrame, datasets: DataFrame, pairs: DataFrame, short_form: DataFrame, eval_log: DataFrame
+    runs: DataFrame, datasets: DataFrame, pairs: DataFrame, expected_sizes: DataFrame, short_form: DataFrame, eval_log: DataFrame
 ) -> DataFrame:
-    """One row per run: split sizes, target, accuracies, tolerance flag, gap and best validation."""
-    sizes = pairs.groupBy("dataset_id").agg(
-        *[F.count_if(F.col("split") == s).alias(f"{s}_rows") for s in ("train", "validation", "test")]
+    """One row per run: split sizes, target, accuracies, tolerance flag, gap and best validation.
+
+    The size of a split without rows is its expected one, if there is any.
+    """
+    found = split_size_check(pairs, expected_sizes).withColumn("rows", F.when(F.col("observed") > 0, F.col("observed")).otherwise(F.col("expected")))
+    sizes = found.groupBy("dataset_id").agg(
+        *[F.max(F.when(F.col("split") == s, F.col("rows"))).alias(f"{s}_rows") for s in ("train", "validation", "test")]
     )
     best = F.max(F.struct(F.col("eval_accuracy").alias("acc"), (-F.col("step")).alias("neg_step"), "epoch"))
     validation = evaluations(eval_log).groupBy("run_id").agg(best.alias("b")).select(
@@ -121,7 +133,9 @@ def scorecard(
     return card.select(
         "run_id",
         "dataset_id",
-        *[F.coalesce(F.col(f"{s}_rows"), F.lit(0)).cast("bigint").alias(f"{s}_rows") for s in ("train", "validation", "test")],
+        "train_rows",
+        "validation_rows",
+        "test_rows",
         "target",
         "tolerance",
         "test_accuracy",

@@ -1,4 +1,4 @@
--- Integrity audit per dataset: sizes, labels, empty texts, unique pairs, overlaps and a verdict.
+-- Integrity audit per dataset: sizes, labels, script, empty texts, unique pairs, overlaps and a verdict.
 WITH canonical AS (
     SELECT dataset_id, split, label, trim(regexp_replace(nfc_normalize(premise), '[\t\n\x0B\x0C\r\x1C-\x1F \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+', ' ', 'g')) AS p, trim(regexp_replace(nfc_normalize(hypothesis), '[\t\n\x0B\x0C\r\x1C-\x1F \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+', ' ', 'g')) AS h FROM pairs
 ),
@@ -14,6 +14,10 @@ stats AS (
            count(DISTINCT CASE WHEN p IS NOT NULL AND h IS NOT NULL THEN row(p, h) END) AS uniq
     FROM canonical GROUP BY ALL
 ),
+script AS (
+    SELECT c.dataset_id, c.split, round(avg((coalesce(CASE WHEN c.p IS NULL THEN NULL WHEN length(regexp_replace(c.p, '[^\p{L}]', '', 'g')) = 0 THEN 0.0 ELSE len(list_filter(string_split(regexp_replace(c.p, '[^\p{L}]', '', 'g'), ''), lambda ch: unicode(ch) BETWEEN d.script_lo AND d.script_hi)) / length(regexp_replace(c.p, '[^\p{L}]', '', 'g')) END, 0) + coalesce(CASE WHEN c.h IS NULL THEN NULL WHEN length(regexp_replace(c.h, '[^\p{L}]', '', 'g')) = 0 THEN 0.0 ELSE len(list_filter(string_split(regexp_replace(c.h, '[^\p{L}]', '', 'g'), ''), lambda ch: unicode(ch) BETWEEN d.script_lo AND d.script_hi)) / length(regexp_replace(c.h, '[^\p{L}]', '', 'g')) END, 0)) / 2) * 10000)::BIGINT AS script
+    FROM canonical c JOIN datasets d ON d.dataset_id = c.dataset_id GROUP BY ALL
+),
 expected AS (SELECT dataset_id, split, max(expected_rows) AS expected_rows FROM expected_sizes GROUP BY ALL),
 per_split AS (
     SELECT g.dataset_id, g.split, s.n_rows, s.n0, s.n1, s.n2, s.invalid, s.empty, s.uniq, e.expected_rows
@@ -45,6 +49,7 @@ checks AS (
     UNION ALL SELECT dataset_id, 'invalid_label', split, NULL, invalid::BIGINT, NULL, invalid = 0 FROM per_split WHERE n_rows IS NOT NULL
     UNION ALL SELECT dataset_id, 'empty_text', split, NULL, empty::BIGINT, NULL, empty = 0 FROM per_split WHERE n_rows IS NOT NULL
     UNION ALL SELECT dataset_id, 'unique_pairs', split, NULL, uniq::BIGINT, NULL, NULL FROM per_split WHERE n_rows IS NOT NULL
+    UNION ALL SELECT dataset_id, 'script', split, NULL, script, 9000, script >= 9000 FROM script
     UNION ALL SELECT dataset_id, 'overlap', split_a, split_b, overlap::BIGINT, NULL, NOT (split_a = 'train' AND overlap > 0) FROM pair_overlaps
 )
 SELECT * FROM checks

@@ -3,6 +3,7 @@ WITH scored AS (
     SELECT DISTINCT d.run_id, d.step, d.example_id, p.label = list_position(d.logits, list_max(d.logits)) - 1 AS correct
     FROM predictions d JOIN pairs p ON p.pair_id = d.example_id
     WHERE d.split = 'test' AND p.label IN (0, 1, 2)
+      AND d.step = (SELECT max(step) FROM predictions o WHERE o.run_id = d.run_id AND o.split = 'test')
 ),
 tested AS (
     SELECT r.*, s.accuracy

@@ -34,7 +34,7 @@ def run_integrity_audit(
     The pairs are canonicalised once into a narrow keyed table written under
     `out_dir`; every check reads that table.
     """
-    write_parquet(audit_keys(pairs), f"{out_dir}/pair_keys")
+    write_parquet(audit_keys(pairs, datasets), f"{out_dir}/pair_keys")
     keys = read_parquet(spark, f"{out_dir}/pair_keys")
     write_parquet(integrity_report(datasets, expected_sizes, keys), f"{out_dir}/report")
     write_manifest(spark, files, out_dir)

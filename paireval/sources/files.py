@@ -98,9 +98,12 @@ def load_benchmark_splits(spark: SparkSession, paths: dict, normalise: bool = Tr
         rows = read_split(spark, path)
         require_columns(rows, [*REQUIRED, *keep])
         label = F.expr("try_cast(label AS int)")
-        bad = [r[0] for r in rows.filter(~F.coalesce(is_valid_label(label), F.lit(False))).select("label").distinct().take(LISTED_LABELS)]
-        if bad:
-            raise LabelRangeError(f"{path} has labels that are no class, such as {bad}")
+        whole = F.expr("try_cast(label AS double)") == label
+        bad = rows.filter(~F.coalesce(whole & is_valid_label(label), F.lit(False))).select(F.col("label").cast("string")).distinct()
+        listed = [r[0] for r in bad.orderBy("label").take(LISTED_LABELS + 1)]
+        if listed:
+            more = f" and {bad.count() - LISTED_LABELS} more" if len(listed) > LISTED_LABELS else ""
+            raise LabelRangeError(f"{path} has labels that are no class: {listed[:LISTED_LABELS]}{more}")
         if _format_of(path) in ("csv", "tsv"):  # Spark reads an empty field without quotes as null
             rows = rows.fillna("", ["premise", "hypothesis"])
         texts = [(normalise_text(F.col(c)) if normalise else F.col(c)).alias(c) for c in ("premise", "hypothesis")]

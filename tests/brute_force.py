@@ -13,9 +13,17 @@ from collections import Counter, defaultdict
 
 import pyarrow.parquet as pq
 
-from paireval.functions.labels import LABEL_ALIASES
-from paireval.operators.annotations import COLUMN_ALIASES
-
+# Accepted spellings of labels and column names, in lower case.
+LABEL_ALIASES = {
+    **dict.fromkeys(["entailment", "entail", "entailed", "e", "0"], 0),
+    **dict.fromkeys(["neutral", "neither", "n", "1"], 1),
+    **dict.fromkeys(["contradiction", "contradict", "contradictory", "c", "2"], 2),
+}
+COLUMN_ALIASES = {
+    **dict.fromkeys(["premise", "sentence1", "sent1", "text_a", "context", "premise_odia"], "premise"),
+    **dict.fromkeys(["hypothesis", "sentence2", "sent2", "text_b", "hypothesis_odia"], "hypothesis"),
+    **dict.fromkeys(["label", "gold_label", "gold", "annotation", "labels", "class"], "label"),
+}
 NUMBER = re.compile(r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?")
 
 

@@ -107,6 +107,7 @@ def test_scorecard_and_leaderboard(spark, folder, out_dir):
     for p in bf.table(root, "pairs"):
         key = (p["dataset_id"], p["split"])
         sizes[key] = sizes.get(key, 0) + 1
+    expected = {(e["dataset_id"], e["split"]): e["expected_rows"] for e in bf.table(root, "expected_sizes")}
     acc = bf.accuracy(root)
     best = {}
     latest_entry = {}
@@ -124,7 +125,7 @@ def test_scorecard_and_leaderboard(spark, folder, out_dir):
     assert set(card) == set(runs)
     for run, r in card.items():
         d = runs[run]["dataset_id"]
-        assert (r.train_rows, r.validation_rows, r.test_rows) == tuple(sizes.get((d, s), 0) for s in ("train", "validation", "test"))
+        assert (r.train_rows, r.validation_rows, r.test_rows) == tuple(sizes.get((d, s), expected.get((d, s))) for s in ("train", "validation", "test"))
         tests = [(n, a) for (rr, _, s), (n, a) in acc.items() if rr == run and s == "test"]
         test_acc = sum(n * a for n, a in tests) / sum(n for n, _ in tests) if tests else None
         assert bf.isclose(r.test_accuracy, test_acc)
