@@ -479,6 +479,15 @@ def train_pair_classifier(spark: SparkSession, root: str, out_dir: str | None =
     return training_plan.train_pair_classifier(spark, t.pairs(), out)
 
 
+def train_with_early_stopping(spark: SparkSession, root: str, out_dir: str | None = None, resume: bool = False) -> DataFrame:
+    """Per-dataset classifier trained by gradient steps in rounds, which stop when validation no longer improves."""
+    from paireval.plans import early_stopping
+
+    t = _tables(spark, root)
+    out = out_dir or job_dir(spark, root, "train_with_early_stopping")
+    return early_stopping.train_with_early_stopping(spark, t.pairs(), out, resume=resume)
+
+
 def score_saved_classifier(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Accuracy of each dataset's saved classifier on its test split and native records, and their gap."""
     from paireval.plans import training as training_plan
