@@ -19,6 +19,7 @@ from paireval.operators import compare as compare_ops
 from paireval.operators import difficulty as difficulty_ops
 from paireval.operators import leakage as leakage_ops
 from paireval.operators import metrics as metric_ops
+from paireval.operators import near_copies as near_copy_ops
 from paireval.operators import pairs as pair_ops
 from paireval.operators import sampling as sampling_ops
 from paireval.operators import scoring as scoring_ops
@@ -208,6 +209,31 @@ def probe_overlap(spark: SparkSession, root: str) -> DataFrame:
     return leakage_ops.probe_overlap(t.pairs(), native_accepted(t))
 
 
+def near_copy_leaks(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Evaluation examples, native ones included, that are near copies of a training pair of their dataset."""
+    t = _tables(spark, root)
+    columns = ["dataset_id", "split", "example_id", "premise", "hypothesis"]
+    pairs = t.pairs().withColumnRenamed("pair_id", "example_id").select(*columns)
+    native = native_accepted(t).select(
+        "dataset_id", F.lit(leakage_ops.NATIVE_SPLIT).alias("split"), F.col("record_id").alias("example_id"), "premise", "hypothesis"
+    )
+    known = F.col("split").isin("train", *leakage_ops.EVALUATION_SPLITS)
+    out = out_dir or job_dir(spark, root, "near_copy_leaks")
+    write_parquet(near_copy_ops.comparable_texts(pairs.filter(known).unionByName(native)), f"{out}/texts")
+    texts = read_parquet(spark, f"{out}/texts")
+    write_parquet(near_copy_ops.signatures(texts), f"{out}/signatures")
+    return near_copy_ops.near_copies_of_train(texts, read_parquet(spark, f"{out}/signatures"))
+
+
+def learn_subword_vocabulary(spark: SparkSession, root: str, merges: int = 1000, out_dir: str | None = None) -> DataFrame:
+    """Subword merges learnt from all canonical train texts, saved with the first symbols."""
+    from paireval.plans import vocabulary
+
+    train, _ = pair_ops.canonical_pairs(_tables(spark, root).pairs().filter(F.col("split") == "train"))
+    out = out_dir or job_dir(spark, root, "learn_subword_vocabulary")
+    return vocabulary.learn_vocabulary(spark, train, merges, out)
+
+
 def leaked_native_records(spark: SparkSession, root: str) -> DataFrame:
     """Native records whose premise or whole pair stands in a benchmark split, to review them one by one."""
     t = _tables(spark, root)
@@ -498,6 +524,16 @@ def score_saved_classifier(spark: SparkSession, root: str, out_dir: str | None =
     return training_plan.score_saved_classifier(spark, t.pairs(), native_accepted(t), f"{out}/model", out)
 
 
+def saved_classifier_logits(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Class scores of each dataset's saved classifier for validation, test and native examples."""
+    from paireval.plans import training as training_plan
+
+    t = _tables(spark, root)
+    out = out_dir or job_dir(spark, root, "saved_classifier_logits")
+    training_plan.fit_and_save(spark, t.pairs(), out)
+    return training_plan.saved_classifier_logits(spark, t.pairs(), native_accepted(t), f"{out}/model", out)
+
+
 def per_genre_accuracy(spark: SparkSession, root: str) -> DataFrame:
     """Accuracy per run, checkpoint, benchmark split and source genre of the pair."""
     t = _tables(spark, root)

@@ -94,9 +94,10 @@ def score(
 ) -> DataFrame:
     """Class scores of every row for every smoothing candidate, in one pass over the rows.
 
-    Returns (pair_id, dataset_id, label, alpha, pred, prob): one row per input
-    row and candidate, pred the first class with the highest posterior and prob
-    its posterior probability. Features never seen in training are ignored. Rows
+    Returns (pair_id, dataset_id, label, alpha, pred, prob, logits): one row per input
+    row and candidate, pred the first class with the highest posterior, prob
+    its posterior probability and logits the logarithms of all classes' probabilities. Scores are
+    rounded to 10 decimals, so that equal pairs get equal ones in whatever order their features are summed. Features never seen in training are ignored. Rows
     of a dataset without training rows get equal probabilities and so the first class.
     """
     exploded = rows.select("pair_id", "dataset_id", "label", F.explode_outer("features").alias("feature"))
@@ -117,13 +118,14 @@ def score(
             likelihood = F.coalesce(F.col(f"s{c}_{i}"), F.lit(0.0)) - F.when(
                 m > 0, m * F.log(F.col(f"t{c}") + a * F.col("vocabulary"))
             ).otherwise(0.0)
-            scores.append(prior + likelihood)
+            scores.append(F.round(prior + likelihood, 10))
         top = F.greatest(*scores)
         exps = [F.exp(s - top) for s in scores]
         total = sum(exps[1:], exps[0])
         pred = F.coalesce(*[F.when(s == top, F.lit(c)) for c, s in enumerate(scores)])
         prob = F.lit(1.0) / total
-        candidates.append(F.struct(F.lit(a).alias("alpha"), pred.alias("pred"), prob.alias("prob")))
+        logits = F.array(*[s - top - F.log(total) for s in scores])
+        candidates.append(F.struct(F.lit(a).alias("alpha"), pred.alias("pred"), prob.alias("prob"), logits.alias("logits")))
     return base.select("pair_id", "dataset_id", "label", F.inline(F.array(*candidates)))
 
 

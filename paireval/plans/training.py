@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -58,7 +59,7 @@ def predict_saved(
     spark: SparkSession, rows: DataFrame, model_dir: str, alphas: list = classifier.CANDIDATE_ALPHAS
 ) -> DataFrame:
     """Predictions of a saved model, loaded and left unchanged, for rows with `features`:
-    pair_id, dataset_id, label, pred and prob."""
+    pair_id, dataset_id, label, pred, prob and logits."""
     feature_counts, stats, chosen = (
         read_parquet(spark, f"{model_dir}/{name}") for name in ("feature_counts", "class_stats", "chosen")
     )
@@ -82,6 +83,25 @@ def train_pair_classifier(
     )
 
 
+def saved_classifier_logits(spark: SparkSession, pairs: DataFrame, native: DataFrame, model_dir: str, out_dir: str) -> DataFrame:
+    """Class scores of a saved model for all canonical validation and test rows and native records.
+
+    Also writes them as a table like `predictions`, with the dataset as the run and 0 as the step, so
+    that every metric can be computed from them. Labels play no part.
+    """
+    records = native.select(F.col("record_id").alias("pair_id"), "dataset_id", "premise", "hypothesis", "label")
+    sets = {"validation": _split_rows(pairs, "validation"), "test": _split_rows(pairs, "test"), "native": classifier.pair_features(records)}
+    parts = [predict_saved(spark, rows, model_dir).withColumn("split", F.lit(name)) for name, rows in sets.items()]
+    trained = read_parquet(spark, f"{model_dir}/chosen").select("dataset_id")
+    scored = reduce(DataFrame.unionByName, parts).join(trained, "dataset_id", "left_semi")
+    write_parquet(
+        scored.select(F.col("dataset_id").alias("run_id"), F.lit(0).cast("long").alias("step"), "split", F.col("pair_id").alias("example_id"), "logits"),
+        f"{out_dir}/predictions",
+    )
+    written = read_parquet(spark, f"{out_dir}/predictions")
+    return written.select(F.col("run_id").alias("dataset_id"), "split", "example_id", "logits")
+
+
 def score_saved_classifier(spark: SparkSession, pairs: DataFrame, native: DataFrame, model_dir: str, out_dir: str) -> DataFrame:
     """Accuracy of a saved model on each dataset's canonical test rows and native records, and the gap in points.
 
