@@ -110,7 +110,7 @@ def score(
     base = sums.join(stats, "dataset_id", "left").fillna(0, [c for c in stats.columns if c != "dataset_id"])
     n_total = sum((F.col(f"n{c}") for c in range(1, k)), F.col("n0"))
     m = F.col("m")
-    candidates = []
+    arrays = []
     for i, a in enumerate(alphas):
         scores = []
         for c in range(k):
@@ -119,14 +119,21 @@ def score(
                 m > 0, m * F.log(F.col(f"t{c}") + a * F.col("vocabulary"))
             ).otherwise(0.0)
             scores.append(F.round(prior + likelihood, 10))
-        top = F.greatest(*scores)
-        exps = [F.exp(s - top) for s in scores]
-        total = sum(exps[1:], exps[0])
-        pred = F.coalesce(*[F.when(s == top, F.lit(c)) for c, s in enumerate(scores)])
-        prob = F.lit(1.0) / total
-        logits = F.array(*[s - top - F.log(total) for s in scores])
-        candidates.append(F.struct(F.lit(a).alias("alpha"), pred.alias("pred"), prob.alias("prob"), logits.alias("logits")))
-    return base.select("pair_id", "dataset_id", "label", F.inline(F.array(*candidates)))
+        arrays.append(F.struct(F.lit(a).alias("alpha"), F.array(*scores).alias("scores")))
+    # One row per candidate before its scores are used several times keeps the generated code small.
+    each = base.select("pair_id", "dataset_id", "label", F.inline_outer(F.array(*arrays)))
+    each = each.withColumn("top", F.array_max("scores"))
+    odds = [F.exp(F.get("scores", F.lit(c)) - F.col("top")) for c in range(k)]
+    each = each.withColumn("total", sum(odds[1:], odds[0]))
+    return each.select(
+        "pair_id",
+        "dataset_id",
+        "label",
+        "alpha",
+        (F.array_position("scores", F.col("top")) - 1).cast("int").alias("pred"),
+        (1 / F.col("total")).alias("prob"),
+        F.transform("scores", lambda s: s - F.col("top") - F.log("total")).alias("logits"),
+    )
 
 
 def evaluate_candidates(validation_scores: DataFrame, k: int = len(LABEL_NAMES)) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import os
 import shutil
 
@@ -74,3 +75,16 @@ def test_streams_follow_a_replaced_table(spark, tmp_path):
         os.replace(shutil.copy(newer.replace("eval_log", table), str(tmp_path / table)), f"{root}/{table}.parquet")
     spark.catalog.clearCache()
     assert_same_rows(streaming_jobs.eval_log_stream_early_stop(spark, root), jobs.early_stop_point(spark, root).toPandas())
+
+
+def test_class_scores_agree_with_predictions(spark, out_dir):
+    root = data_dir("odd")
+    trained = {r.pair_id: r for r in jobs.train_pair_classifier(spark, root, f"{out_dir}/a").collect()}
+    scores = jobs.saved_classifier_logits(spark, root, f"{out_dir}/b").collect()
+    assert {r.split for r in scores} == {"validation", "test", "native"}
+    for r in scores:
+        odds = [math.exp(x) for x in r.logits]
+        assert sum(odds) == pytest.approx(1)
+        if r.split == "test":
+            assert r.logits.index(max(r.logits)) == trained[r.example_id].pred_label
+            assert max(odds) == pytest.approx(trained[r.example_id].prob)
