@@ -98,12 +98,14 @@ def pack(lengths: DataFrame, capacity: int = CAPACITY, group_rows: int = DOCUMEN
         columns[3] = pa.array([None if x is None else (group << 32) + x for x in columns[3].to_pylist()], pa.int64())
         return pa.Table.from_arrays(columns, names=["doc_id", "start", "length", "sequence_id", "position"])
 
+    # Rows without a doc_id, and those that repeat one, spread by what else tells them apart.
+    unlike = F.xxhash64("doc_id", "length", "source", "cluster", F.when(F.col("doc_id").isNull(), F.monotonically_increasing_id()))
     rows = lengths.select(
         F.col("doc_id").cast("long"),
         F.col("length").cast("long"),
         "source",
         "cluster",
-        F.pmod(F.xxhash64("doc_id", F.lit("group")), F.lit(groups)).alias("_group"),
+        F.pmod(unlike, F.lit(groups)).alias("_group"),
     )
     return rows.groupBy("_group").applyInArrow(run, _RESULT)
 

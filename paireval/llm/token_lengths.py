@@ -8,6 +8,7 @@ when longer ones are cut, and every quantile, without another pass over texts.
 from __future__ import annotations
 
 import base64
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +20,11 @@ from paireval.llm.frames import annotate
 # How the byte-level vocabularies of this kind cut a text before merging bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# Matching that pattern needs memory for every character of a run of white space, so very long runs are
+# encoded apart. The pattern makes such a run one piece, without its last character if a word follows.
+LONG_GAP = 100_000
+_GAPS = re.compile("[\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000]{%d,}" % LONG_GAP)
+
 
 def encoded_lengths(documents: DataFrame, vocabulary: str) -> DataFrame:
     """Adds `n_tokens`, the length of each whole text in tokens; 0 for null and empty texts.
@@ -28,16 +34,26 @@ def encoded_lengths(documents: DataFrame, vocabulary: str) -> DataFrame:
     """
     with open(vocabulary, "rb") as lines:
         content = documents.sparkSession.sparkContext.broadcast(lines.read())
-    encoder = []
+    encoders: dict = {}
 
-    def count(batch: pa.RecordBatch) -> dict:
-        if not encoder:
+    def encoded(text: str, pattern: str = SPLIT_PATTERN) -> int:
+        if pattern not in encoders:
             import tiktoken
 
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, content.value.splitlines())}
-            encoder.append(tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}))
-        texts = batch.column("text").to_pylist()
-        return {"n_tokens": np.array([len(encoder[0].encode_ordinary(t)) if t else 0 for t in texts], np.int64)}
+            encoders[pattern] = tiktoken.Encoding("own", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+        return len(encoders[pattern].encode_ordinary(text))
+
+    def length(text: str) -> int:
+        total = at = 0
+        for gap in _GAPS.finditer(text) if len(text) >= LONG_GAP else ():
+            end = gap.end() - (gap.end() < len(text))
+            total += encoded(text[at : gap.start()]) + encoded(text[gap.start() : end], "(?s).+")
+            at = end
+        return total + encoded(text[at:])
+
+    def count(batch: pa.RecordBatch) -> dict:
+        return {"n_tokens": np.array([length(t) if t else 0 for t in batch.column("text").to_pylist()], np.int64)}
 
     return annotate(documents, count, {"n_tokens": pa.int64()})
 

@@ -42,6 +42,20 @@ def test_encoded_lengths_of_odd_texts(spark):
         assert r.n_tokens == len(encoder.encode(texts[r.doc_id] or "", add_special_tokens=False).ids)
 
 
+def test_very_long_gaps(spark):
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k")
+    encoder = Tokenizer.from_file(f"{path}.json")
+    n = token_lengths.LONG_GAP
+    texts = ["ab" + " " * n + "cd", "\n" * n + "x", " " * n, "a" + "\n " * n + "b" + "\t" * n + "\n\u3000c", "x" + " " * (n - 1) + "y"]
+    rows = [*enumerate(texts), (9, "a" + " " * 1_500_000 + "b"), (10, "\n" * 1_500_000)]
+    found = token_lengths.encoded_lengths(spark.createDataFrame(rows, "id int, text string"), f"{path}.tiktoken")
+    counts = {r.id: r.n_tokens for r in found.collect()}
+    assert [counts[i] for i in range(len(texts))] == [len(encoder.encode(t, add_special_tokens=False).ids) for t in texts]
+    assert counts[9] > 2 and counts[10] > 0
+
+
 def _check(places, documents, capacity):
     by_document, by_sequence = {}, {}
     info = {d: (n, s, c) for d, n, s, c in documents}
