@@ -102,7 +102,8 @@ def train(documents: DataFrame, labels: DataFrame, usable: Column, rows: dict[in
 
     `usable` says of a row of `labels` whether its label may be learnt from. A document that is
     labelled more than once counts as harmful if any label says so. Without
-    texts of both labels the model gives every text the same low score.
+    texts of both labels the model gives every text the same low score. One task gathers the chosen
+    texts' features and trains, so that the driver only receives the weights.
     """
     chosen = None
     known = labels.where(usable).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
@@ -110,9 +111,17 @@ def train(documents: DataFrame, labels: DataFrame, usable: Column, rows: dict[in
         own = known.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
         chosen = own if chosen is None else chosen.unionByName(own)
     sample = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic")
-    bags = annotate(sample, _training_bags, {"features": pa.binary(), "shares": pa.binary()}, keep=["toxic"]).toArrow()
-    read = lambda name, kind: [np.frombuffer(x.as_buffer(), kind) for x in bags.column(name)]
-    return fit(read("features", np.int32), read("shares", np.float32), bags.column("toxic").to_numpy().astype(int))
+    bags = annotate(sample, _training_bags, {"features": pa.binary(), "shares": pa.binary()}, keep=["toxic"])
+
+    def learn(batches):
+        found = pa.Table.from_batches(batches, bag_schema).sort_by([("toxic", "ascending"), ("features", "ascending")])
+        read = lambda name, kind: [np.frombuffer(x.as_buffer(), kind) for x in found.column(name)]
+        model = fit(read("features", np.int32), read("shares", np.float32), found.column("toxic").to_numpy().astype(int))
+        yield pa.RecordBatch.from_pydict({"weights": [model.weights.tobytes()], "bias": [model.bias]})
+
+    bag_schema = pa.schema([("toxic", pa.int32()), ("features", pa.binary()), ("shares", pa.binary())])
+    model = bags.withColumn("toxic", F.col("toxic").cast("int")).repartition(1).mapInArrow(learn, "weights binary, bias double").first()
+    return Model(np.frombuffer(model.weights, np.float32), model.bias)
 
 
 def score(documents: DataFrame, model: Model, keep: list[str] | None = None) -> DataFrame:
