@@ -17,6 +17,7 @@ from paireval.operators import annotations as annotation_ops
 from paireval.operators import checkpoints as checkpoint_ops
 from paireval.operators import compare as compare_ops
 from paireval.operators import difficulty as difficulty_ops
+from paireval.operators import intervals as interval_ops
 from paireval.operators import leakage as leakage_ops
 from paireval.operators import metrics as metric_ops
 from paireval.operators import near_copies as near_copy_ops
@@ -576,6 +577,23 @@ def never_learned_examples(spark: SparkSession, root: str) -> DataFrame:
     return difficulty_ops.never_learned_examples(scored(t, with_native=False), t.pairs())
 
 
+def hypothesis_only_baseline(spark: SparkSession, root: str) -> DataFrame:
+    """How many test and native labels can be guessed from the hypothesis alone."""
+    t = _tables(spark, root)
+    columns = ["dataset_id", "split", "example_id", "hypothesis", "label"]
+    train, _ = pair_ops.canonical_pairs(t.pairs().filter(F.col("split") == "train"))
+    test, _ = pair_ops.canonical_pairs(t.pairs().filter(F.col("split") == "test"))
+    native = native_accepted(t).withColumn("split", F.lit(leakage_ops.NATIVE_SPLIT)).withColumnRenamed("record_id", "example_id")
+    examples = test.withColumnRenamed("pair_id", "example_id").select(*columns).unionByName(native.select(*columns))
+    return difficulty_ops.hypothesis_only_baseline(train, examples)
+
+
+def score_intervals(spark: SparkSession, root: str) -> DataFrame:
+    """95 % intervals of each run's macro F1 and of its gap between test and native accuracy."""
+    rows = scored_once(_tables(spark, root))
+    return interval_ops.score_intervals(metric_ops.class_counts(rows, ["run_id", "split"], with_loss=False))
+
+
 def label_giveaway_words(spark: SparkSession, root: str) -> DataFrame:
     """Hypothesis words of the train split that give the label away without the premise."""
     train, _ = pair_ops.canonical_pairs(_tables(spark, root).pairs().filter(F.col("split") == "train"))
