@@ -535,6 +535,19 @@ def saved_classifier_logits(spark: SparkSession, root: str, out_dir: str | None
     return training_plan.saved_classifier_logits(spark, t.pairs(), native_accepted(t), f"{out}/model", out)
 
 
+def reproduce_benchmark(spark: SparkSession, root: str, enforce: bool = False, out_dir: str | None = None) -> DataFrame:
+    """Audit, training, scoring and target comparison of every dataset; with `enforce`, a failed audit stops it before training."""
+    from paireval.plans import study
+
+    t = _tables(spark, root)
+    out = out_dir or job_dir(spark, root, "reproduce_benchmark")
+    write_parquet(native_accepted(t), f"{out}/native")
+    native = read_parquet(spark, f"{out}/native")
+    return study.reproduce_benchmark(
+        spark, t.datasets(), t.expected_sizes(), t.pairs(), t.annotation_files(), native, out, enforce=enforce
+    )
+
+
 def per_genre_accuracy(spark: SparkSession, root: str) -> DataFrame:
     """Accuracy per run, checkpoint, benchmark split and source genre of the pair."""
     t = _tables(spark, root)

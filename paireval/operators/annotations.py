@@ -64,7 +64,7 @@ def file_columns(parsed: DataFrame, aliases: dict = COLUMN_ALIASES) -> DataFrame
     'missing' when a canonical name has no field, else 'ok'. Everything is
     computed inside the file's row."""
     keys = F.array_distinct(F.flatten(F.transform("records", lambda r: F.transform(r["entries"], lambda e: e["field"]))))
-    fields = F.coalesce("header", keys)
+    fields = F.coalesce("header", keys, F.array().cast("array<string>"))  # a document that can't be parsed has none
     columns = F.transform(fields, lambda f: F.struct(f.alias("field"), canonical_column(f, aliases).alias("canonical")))
     out = parsed.withColumn("columns", columns)
     counts = [F.size(F.filter("columns", _is_canonical(c))) for c in CANONICAL_COLUMNS]

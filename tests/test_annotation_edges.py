@@ -57,3 +57,11 @@ def test_json_numbers_stay_as_written(spark):
     columns = '{"a": {"0": 2.50, "1": 7}, "b": {"0": "3.10", "1": 1E5}}'
     rows = long_form(parse_records(_files(spark, [columns], "json"))).collect()
     assert {(r.row_index, r.field, r.value) for r in rows} == {(0, "a", "2.50"), (1, "a", "7"), (0, "b", "3.10"), (1, "b", "1E5")}
+
+
+def test_an_unreadable_document_is_rejected(spark):
+    parsed = parse_files(_files(spark, ['[{"premise": "a"', '[{"premise": "a", "hypothesis": "b", "label": "e", "id": 4}]', "no json"], "json"))
+    accepted, rejected, _ = annotations.native_records(parsed)
+    assert [r.record_id for r in accepted.collect()] == [4]
+    assert sorted(tuple(r) for r in rejected.collect()) == [(0, "missing"), (2, "missing")]
+    assert annotations.require_columns(parsed).count() == 6

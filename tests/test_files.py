@@ -71,3 +71,24 @@ def test_write_splits_round_trip_and_fingerprints(spark, tmp_path):
 def test_unknown_extension_is_rejected(spark):
     with pytest.raises(ValueError):
         files.read_split(spark, "/nowhere/split.xlsx")
+
+
+@pytest.mark.parametrize(
+    "name, content",
+    [
+        ("a.json", '{"Text A": {"0": "a\\n", "1": ""}, "Text B": {"0": " b", "1": "c"}, "Gold": {"0": "yes", "1": "no"}, "x": {"0": 1, "1": null}}'),
+        ("b.json", '\n[{"Text A": "a\\n", "Text B": " b", "Gold": "yes"}, {"Text A": "", "Text B": "c", "Gold": "no", "x": 1}]'),
+        ("c.tsv", 'Text A\tText B\tGold\n"a\n"\t b\tyes\n\tc\tno\n'),
+    ],
+)
+def test_files_with_other_names(spark, tmp_path, name, content):
+    path = tmp_path / name
+    path.write_text(content)
+    columns = ("Text A", "Text B", "Gold")
+    load = lambda columns, labels: files.load_mapped_splits(spark, {"test": str(path)}, columns, labels)
+    found = load(columns, {"yes": 0, "no": 2}).collect()
+    assert sorted(tuple(r) for r in found) == [("test", "", "c", 2), ("test", "a\n", " b", 0)]
+    with pytest.raises(files.LabelRangeError, match="no"):
+        load(columns, {"yes": 0, "No": 2})
+    with pytest.raises(files.MissingColumnsError, match="Text A"):
+        load(("text a", *columns[1:]), {"yes": 0, "no": 2})
