@@ -1,13 +1,17 @@
 """Class-based language model over a whole corpus.
 
-Word types are the most frequent words, and endings that stand for all others.
-Exchange clustering moves types between classes as long as the classes of
-neighbouring words predict each other better. A word's probability is that of its
-class after the previous word's class, times that of its type within the class, times that of
-the word among those with its ending.
-
-Counts of all words stay distributed. Only the most frequent ones are sent to
-every task; occurrences of all others meet their counts in a shuffle by word.
+A word's probability is that of its class after the previous word's class, times
+that of the word within its class. Exchange clustering finds the classes in two steps:
+
+1. The most frequent words, and endings that stand for all others, move between
+   classes one by one, as long as the classes of neighbours predict each other better.
+2. Every word that occurs at least `CLUSTERED` times then moves to the class that fits
+   its own neighbours best. A round gathers the neighbours' classes of each word in a
+   shuffle by word and moves all words at once. Rarer words keep the class of their ending.
+
+Counts and classes of all words stay distributed. Only the most frequent ones are
+sent to every task; occurrences of all others meet their counts in a shuffle by word.
+As the word before another one, a word outside that list counts by its ending.
 """
 
 from __future__ import annotations
@@ -25,12 +29,16 @@ from paireval.llm.frames import annotate, share, stored, sums, text_bytes
 from paireval.llm.words import SPACES, endings, find_words
 
 CLASSES = 64
-FREQUENT = 511  # words that are a type of their own
+FREQUENT = 511  # words that are a type of their own in the first step
 ENDINGS = 512
 TYPES = 1 + FREQUENT + ENDINGS  # type 0 is the end of a text
-SHARED_WORDS = 1 << 18  # words whose counts every task gets
-BUCKET_TEXT = 64 << 20
+CLUSTERED = 5  # occurrences from which a word's own neighbours choose its class
+ROUNDS = 2
+SHARED_WORDS = 1 << 18  # words whose counts and classes every task gets
+BUCKET_TEXT = 32 << 20
 SMOOTHING = 0.5
+_TOKENS_AT_ONCE = 1_500_000
+_WORDS_AT_ONCE = 1 << 15
 
 
 class Vocabulary(NamedTuple):
@@ -41,16 +49,33 @@ class Vocabulary(NamedTuple):
     types: np.ndarray
 
 
+class Classes(NamedTuple):
+    """Classes of the shared words (`before`: as the previous word) and of endings, and what follows what.
+
+    `between` counts how often each class (column) follows each one (row).
+    """
+
+    before: np.ndarray
+    own: np.ndarray
+    of_ending: np.ndarray
+    between: np.ndarray
+
+
 class Model(NamedTuple):
-    """Corpus totals, counts of the frequent words, and log10 chances of a type after a class."""
+    """Corpus totals, the shared words, and log10 chances of classes and of a word within its class.
+
+    `clustered` is the share of all words in the corpus whose own neighbours chose their class.
+    """
 
     tokens: int
     distinct: int
     texts: int
     buckets: int
     vocabulary: Vocabulary
-    classes: np.ndarray
-    chances: np.ndarray
+    classes: Classes
+    follows: np.ndarray
+    within: np.ndarray
+    clustered: float
 
 
 def _read(column: pa.Array):
@@ -68,7 +93,7 @@ def _counted(keys: np.ndarray, counts: np.ndarray, ending: np.ndarray):
 
 
 def count_words(texts: DataFrame, buckets: int) -> DataFrame:
-    """One row per bucket of word hashes: all words with their counts, packed, and sums by ending."""
+    """The most frequent words of every bucket of word hashes: word, n, ending."""
 
     def count(batches):
         held, size = [], 0
@@ -83,47 +108,31 @@ def count_words(texts: DataFrame, buckets: int) -> DataFrame:
             words, ending = _read(batch.column(0))
             held.append(_counted(words.hashes, np.ones(len(ending), np.int64), ending))
             size += len(held[-1][0])
-            if size > 1_500_000:
+            if size > _TOKENS_AT_ONCE:
                 yield flush()
                 size = 0
         if held:
             yield flush()
 
-    def merge(bucket, payloads):
+    def merge(_, payloads):
         parts = [np.frombuffer(p, np.int64).reshape(3, -1) for _, p in payloads]
         keys, counts, ending = (np.concatenate([p[i] for p in parts]) for i in range(3))
         keys, counts, ending = _counted(keys.view(np.uint64), counts, ending)
-        totals = np.stack([np.bincount(ending, minlength=ENDINGS), np.bincount(ending, counts, ENDINGS).astype(int)])
         top = np.argsort(-counts, kind="stable")[:SHARED_WORDS]
-        columns = [
-            pa.array([bucket], pa.int32()),
-            pa.array([0], pa.int32()),
-            pa.array([keys.tobytes() + counts.tobytes()], pa.binary()),
-            pa.array([totals.ravel().tolist()], pa.list_(pa.int64())),
-            pa.array([np.concatenate([keys[top].view(np.int64), counts[top], ending[top]]).tobytes()], pa.binary()),
-        ]
-        yield pa.RecordBatch.from_arrays(columns, names=["bucket", "kind", "payload", "totals", "top"])
-
-    schema = f"{blocks.SCHEMA}, totals array<long>, top binary"
-    return blocks.gather(texts.mapInArrow(count, blocks.SCHEMA), buckets, merge, schema)
+        columns = [keys[top].view(np.int64), counts[top], ending[top]]
+        for i in range(0, len(top), 10_000):
+            yield pa.RecordBatch.from_arrays([pa.array(c[i : i + 10_000]) for c in columns], names=["word", "n", "ending"])
 
+    return blocks.gather(texts.mapInArrow(count, blocks.SCHEMA), buckets, merge, "word long, n long, ending long")
 
-def _vocabulary(counts: DataFrame, most: int) -> tuple[Vocabulary, np.ndarray]:
-    """The `most` most frequent words with their types, and the endings of the frequent ones."""
 
-    def unpack(batches):
-        for batch in batches:
-            for packed in batch.column(0):
-                rows = np.frombuffer(packed.as_buffer(), np.int64).reshape(3, -1)
-                for i in range(0, rows.shape[1], 10_000):
-                    yield pa.RecordBatch.from_arrays([pa.array(r[i : i + 10_000]) for r in rows], names=["word", "n", "ending"])
-
-    rows = counts.select("top").mapInArrow(unpack, "word long, n long, ending long")
-    top = rows.orderBy(F.desc("n"), "word").limit(most).toArrow()
+def _vocabulary(counts: DataFrame, most: int) -> Vocabulary:
+    """The `most` most frequent words with their types."""
+    top = counts.orderBy(F.desc("n"), "word").limit(most).toArrow()
     word, n, ending = (top.column(i).to_numpy() for i in range(3))
     types = np.where(np.arange(len(word)) < FREQUENT, 1 + np.arange(len(word)), 1 + FREQUENT + ending)
     order = np.argsort(word.view(np.uint64))
-    return Vocabulary(word.view(np.uint64)[order], n[order], types[order]), np.stack([ending, n])[:, :FREQUENT]
+    return Vocabulary(word.view(np.uint64)[order], n[order], types[order])
 
 
 def _find(vocabulary: Vocabulary, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -134,6 +143,11 @@ def _find(vocabulary: Vocabulary, hashes: np.ndarray) -> tuple[np.ndarray, np.nd
     return at, vocabulary.hashes[at] == hashes
 
 
+def _pick(values: np.ndarray, at: np.ndarray, known: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """`values` at the places that were found, `other` elsewhere."""
+    return np.where(known, values[at], other) if len(values) else other
+
+
 def _sequence(words, types: np.ndarray) -> np.ndarray:
     """Types of all tokens with the end (0) before the first text and behind each."""
     return np.insert(np.insert(types, words.bounds[1:], 0), 0, 0)
@@ -227,105 +241,230 @@ def exchange(neighbours: np.ndarray, classes: int = CLASSES, rounds: int = 8) ->
     return own
 
 
-def train(documents: DataFrame, usable: Column, shared_words: int = SHARED_WORDS) -> tuple[Model, DataFrame]:
-    """Gathers the model from all `usable` documents: the model and the table of all word counts."""
+def best_classes(before: np.ndarray, after: np.ndarray, between: np.ndarray) -> np.ndarray:
+    """The class in which each word and its neighbours are likeliest, other words staying where they are.
+
+    `before` and `after` count the classes of the words before and after each word (row).
+    """
+    logs = np.log(between + SMOOTHING)
+    follows = logs - np.log(between.sum(axis=0) + SMOOTHING * len(between))
+    leads = logs - np.log(between.sum(axis=1, keepdims=True) + SMOOTHING * len(between))
+    return 1 + (before @ follows + after @ leads.T)[:, 1:].argmax(axis=1)
+
+
+def move_words(texts: DataFrame, vocabulary: Vocabulary, classes: Classes, buckets: int) -> DataFrame:
+    """One round of exchange for all words at once.
+
+    Returns one row per bucket of word hashes: its words with counts and new classes,
+    packed; the places and new classes of its shared words; and how often each new class follows
+    each old one, with the number of distinct words in each class and of occurrences of clustered words behind.
+    """
+    shared = share(texts.sparkSession, (vocabulary, classes))
+
+    def gather_neighbours(batches):
+        held, size = [], 0
+
+        def flush():
+            hashes, ending, before, after = (np.concatenate(x) for x in zip(*held))
+            held.clear()
+            keys, first, place = np.unique(hashes, return_index=True, return_inverse=True)
+            slots = np.concatenate([place * 2 * CLASSES + before, place * 2 * CLASSES + CLASSES + after])
+            slots, n = np.unique(slots, return_counts=True)
+            ends = np.searchsorted(slots, np.arange(len(keys) + 1) * 2 * CLASSES)
+            slots, n = (slots % (2 * CLASSES)).astype(np.uint8), n.astype(np.uint32)
+            at, rows = 0, []
+            for bucket, own, kind in blocks.split(keys, buckets, ending[first]):
+                a, b = ends[at], ends[at + len(own)]
+                sizes = np.diff(ends[at : at + len(own) + 1])
+                head = np.concatenate([[len(own)], own.view(np.int64), kind, sizes]).astype(np.int64)
+                rows.append((bucket, 0, head.tobytes() + n[a:b].tobytes() + slots[a:b].tobytes()))
+                at += len(own)
+            return blocks.packed(rows)
+
+        for batch in batches:
+            vocabulary, classes = shared()
+            words, ending = _read(batch.column(0))
+            at, known = _find(vocabulary, words.hashes)
+            sequence = _sequence(words, _pick(classes.own, at, known, classes.of_ending[ending]))
+            place = np.flatnonzero(_sequence(words, np.ones(len(ending), np.int64)))
+            held.append((words.hashes, ending, sequence[place - 1], sequence[place + 1]))
+            size += len(ending)
+            if size > _TOKENS_AT_ONCE:
+                yield flush()
+                size = 0
+        if size:
+            yield flush()
+
+    def merge(bucket, payloads):
+        vocabulary, classes = shared()
+        parts = []
+        for _, payload in payloads:
+            n = int(np.frombuffer(payload, np.int64, 1)[0])
+            head = np.frombuffer(payload, np.int64, 3 * n, 8).reshape(3, n)
+            size, start = int(head[2].sum()), 8 + 24 * n
+            parts.append((*head, np.frombuffer(payload, np.uint32, size, start), np.frombuffer(payload, np.uint8, size, start + 4 * size)))
+        words, ending, sizes, n, slots = (np.concatenate(x) for x in zip(*parts))
+        parts.clear()
+        keys, first, place = np.unique(words.view(np.uint64), return_index=True, return_inverse=True)
+        owner, left = np.repeat(place.astype(np.int32), sizes), slots < CLASSES
+        counts = np.bincount(owner[left], n[left], len(keys)).astype(np.int64)
+        at, known = _find(vocabulary, keys)
+        old = _pick(classes.own, at, known, classes.of_ending[ending[first]])
+        own = old.copy()
+        settled = _pick(vocabulary.types, at, known, np.full(len(keys), TYPES)) <= FREQUENT
+        moving = np.flatnonzero((counts >= CLUSTERED) & ~settled)
+        for i in range(0, len(moving), _WORDS_AT_ONCE):
+            some = moving[i : i + _WORDS_AT_ONCE]
+            row = np.full(len(keys), -1)
+            row[some] = np.arange(len(some))
+            mine = np.flatnonzero(row[owner] >= 0)
+            near = np.bincount(row[owner[mine]] * 2 * CLASSES + slots[mine], n[mine], len(some) * 2 * CLASSES)
+            near = near.reshape(len(some), 2 * CLASSES)
+            own[some] = best_classes(near[:, :CLASSES], near[:, CLASSES:], classes.between)
+        between = np.bincount(slots[left].astype(np.int64) * CLASSES + own[owner[left]], n[left], CLASSES**2)
+        last = slots == CLASSES  # the end of a text follows
+        between[::CLASSES] = np.bincount(old[owner[last]], n[last], CLASSES)
+        clustered = counts[(counts >= CLUSTERED) | settled].sum()
+        totals = np.concatenate([between, np.bincount(own, minlength=CLASSES), [clustered]])
+        columns = [
+            pa.array([bucket], pa.int32()),
+            pa.array([0], pa.int32()),
+            pa.array([keys.tobytes() + counts.tobytes() + own.astype(np.int64).tobytes()], pa.binary()),
+            pa.array([np.stack([at[known], own[known]]).astype(np.int64).tobytes()], pa.binary()),
+            pa.array([totals.astype(np.int64).tolist()], pa.list_(pa.int64())),
+        ]
+        yield pa.RecordBatch.from_arrays(columns, names=["bucket", "kind", "payload", "shared", "totals"])
+
+    schema = f"{blocks.SCHEMA}, shared binary, totals array<long>"
+    return blocks.gather(texts.mapInArrow(gather_neighbours, blocks.SCHEMA), buckets, merge, schema)
+
+
+def train(documents: DataFrame, usable: Column, shared_words: int = SHARED_WORDS, rounds: int = ROUNDS) -> tuple[Model, DataFrame]:
+    """Gathers the model from all `usable` documents: the model, and the table of all words with counts and classes."""
     texts = documents.where(usable).select("text")
     size, rows = texts.agg(F.sum(F.octet_length("text")), F.count("*")).first()
     buckets = max(int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions")), (size or 0) // BUCKET_TEXT + 1)
-    counts = stored(count_words(texts, buckets), "word-counts")
-    vocabulary, frequent = _vocabulary(counts, shared_words)
-    by_ending = np.zeros((2, ENDINGS), np.int64)
-    for i, total in counts.select(F.posexplode("totals")).groupBy("pos").agg(F.sum("col")).collect():
-        by_ending[i // ENDINGS, i % ENDINGS] = total
-    distinct, tokens = int(by_ending[0].sum()) + (rows > 0), int(by_ending[1].sum()) + rows
-    for ending, n in frequent.T:
-        by_ending[:, ending] -= (1, n)
-    own = vocabulary.types <= FREQUENT
-    neighbours = count_neighbours(texts, Vocabulary(*(x[own] for x in vocabulary)))
-    classes = exchange(neighbours)
-    member = np.eye(CLASSES)[classes]
-    between = member.T @ neighbours @ member
+    vocabulary = _vocabulary(count_words(texts, buckets), shared_words)
+    frequent = vocabulary.types <= FREQUENT
+    neighbours = count_neighbours(texts, Vocabulary(*(x[frequent] for x in vocabulary)))
+    of_type = exchange(neighbours)
+    member = np.eye(CLASSES)[of_type]
+    own = of_type[vocabulary.types]
+    classes = Classes(own, own, of_type[1 + FREQUENT :], member.T @ neighbours @ member)
+    for _ in range(rounds):
+        words = stored(move_words(texts, vocabulary, classes, buckets), "word-classes")
+        totals = np.zeros(CLASSES**2 + CLASSES + 1, np.int64)
+        for i, total in words.select(F.posexplode("totals")).groupBy("pos").agg(F.sum("col")).collect():
+            totals[i] = total
+        between = totals[: CLASSES**2].reshape(CLASSES, CLASSES)
+        between[0, 0] = rows - between[0, 1:].sum()  # texts without words
+        own = classes.own.copy()
+        for packed in words.select("shared").toArrow().column(0):
+            at, new = np.frombuffer(packed.as_buffer(), np.int64).reshape(2, -1)
+            own[at] = new
+        classes = Classes(classes.own, own, classes.of_ending, between)
     overall = (between.sum(axis=0) + SMOOTHING) / (between.sum() + SMOOTHING * CLASSES)
-    follows = (between + overall) / (between.sum(axis=1, keepdims=True) + 1)
-    of_type = neighbours.sum(axis=0) + SMOOTHING
-    within = of_type / (member.T @ of_type)[classes]
-    chances = np.log10(follows[:, classes] * within)
-    chances[:, 1 + FREQUENT :] -= np.log10(by_ending[1] + SMOOTHING * (by_ending[0] + 1))
-    return Model(tokens, distinct, rows, buckets, vocabulary, classes, chances), counts
+    follows = np.log10((between + overall) / (between.sum(axis=1, keepdims=True) + 1))
+    distinct, in_words = totals[CLASSES**2 : -1], between[:, 1:].sum()
+    # Within a class, all unseen words together count like one more word.
+    within = -np.log10(between.sum(axis=0) + SMOOTHING * (distinct + 1))
+    model = Model(
+        tokens=int(in_words) + rows,
+        distinct=int(distinct.sum()) + (rows > 0),
+        texts=rows,
+        buckets=buckets,
+        vocabulary=vocabulary,
+        classes=classes,
+        follows=follows,
+        within=within,
+        clustered=float(totals[-1] / max(1, in_words)),
+    )
+    return model, words
 
 
-def score(documents: DataFrame, model: Model, counts: DataFrame) -> DataFrame:
+def score(documents: DataFrame, model: Model, words: DataFrame) -> DataFrame:
     """log10 probability of every whole text under the model.
 
     Returns doc_id, n_tokens (words and the end), n_known (those that occur in the
     corpus), train_tokens, base_score (by smoothed word frequencies alone), score, and
-    perplexity per token. A null or empty text is just its end. Repeated rows of a document get the same scores.
+    perplexity per token. A null or empty text is just its end. Every row is scored by its
+    own text, also if its doc_id is null or repeated.
     """
     shared = share(documents.sparkSession, model)
-    texts = documents.select(F.col("doc_id").cast("long"), "text")
+    texts = documents.select(F.col("doc_id").cast("long"), "text").withColumn("row_key", F.xxhash64("doc_id", "text"))
     end = math.log10(model.texts + SMOOTHING)
 
-    def common(batch: pa.RecordBatch) -> dict:
+    def places(column: pa.Array):
+        """Words, which of them are shared and where, and the classes before them and of their endings."""
         model = shared()
-        words, ending = _read(batch.column("text"))
+        words, ending = _read(column)
         at, known = _find(model.vocabulary, words.hashes)
-        logs = np.log10(model.vocabulary.counts + SMOOTHING)
-        base = np.where(known, logs[at] if len(logs) else 0.0, 0.0)
-        types = np.where(known, model.vocabulary.types[at] if len(logs) else 0, 1 + FREQUENT + ending)
-        sequence = _sequence(words, types)
-        steps = model.chances[model.classes[sequence[:-1]], sequence[1:]]
+        by_ending = model.classes.of_ending[ending]
+        before = _sequence(words, _pick(model.classes.before, at, known, by_ending))
+        place = np.flatnonzero(_sequence(words, np.ones(len(ending), np.int64)))
+        return words, at, known, by_ending, before, before[place - 1]
+
+    def common(batch: pa.RecordBatch) -> dict:
+        model = shared()
+        words, at, known, by_ending, before, previous = places(batch.column("text"))
+        base = np.log10(_pick(model.vocabulary.counts, at, known, np.zeros(len(known))) + SMOOTHING)
+        own = _pick(model.classes.own, at, known, by_ending)
+        steps = model.follows[previous, own] + model.within[own] + base
         ends = words.bounds + np.arange(len(words.bounds))  # each text has one token more than words
         return {
             "n_tokens": np.diff(ends),
             "n_known": sums(known.astype(np.int64), words.bounds) + (model.texts > 0),
-            "base": sums(base, words.bounds) + end,
-            "model": sums(steps, ends) + sums(np.where(types > FREQUENT, base, 0.0), words.bounds),
+            "base": sums(np.where(known, base, 0.0), words.bounds) + end,
+            "model": sums(np.where(known, steps, 0.0), words.bounds) + model.follows[before[ends[1:] - 1], 0],
         }
 
     def rare(batches):
         for batch in batches:
-            words, _ = _read(batch.column(1))
-            _, known = _find(shared().vocabulary, words.hashes)
-            ids = np.repeat(batch.column(0).to_numpy(), np.diff(words.bounds))
-            parts = blocks.split(words.hashes[~known], shared().buckets, ids[~known])
-            yield blocks.packed([(i, 1, k.tobytes() + d.tobytes()) for i, k, d in parts])
+            words, _, known, by_ending, _, previous = places(batch.column(1))
+            keys = np.repeat(batch.column(0).to_numpy(), np.diff(words.bounds))
+            parts = blocks.split(words.hashes[~known], shared().buckets, keys[~known], (previous * CLASSES + by_ending)[~known])
+            yield blocks.packed([(i, 1, w.tobytes() + k.tobytes() + c.astype(np.int64).tobytes()) for i, w, k, c in parts])
 
     def look_up(_, payloads):
-        keys, numbers = np.zeros(0, np.uint64), np.zeros(0, np.int64)
-        ids, found = [], []
+        model = shared()
+        table = Vocabulary(np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64))
+        found = []
         for kind, payload in payloads:
-            first, second = np.frombuffer(payload, np.int64).reshape(2, -1)
+            first, second, third = np.frombuffer(payload, np.int64).reshape(3, -1)
             if kind == 0:
-                keys, numbers = first.view(np.uint64), second
+                table = Vocabulary(first.view(np.uint64), second, third)
                 continue
-            at = np.minimum(np.searchsorted(keys, first.view(np.uint64)), max(0, len(keys) - 1))
-            ids.append(second)
-            found.append(np.where(keys[at] == first.view(np.uint64), numbers[at], 0) if len(keys) else np.zeros(len(first), int))
-        if ids:
-            owners, place = np.unique(np.concatenate(ids), return_inverse=True)
-            n = np.concatenate(found)
-            columns = [owners, np.bincount(place, n > 0).astype(np.int64), np.bincount(place, np.log10(n + SMOOTHING))]
-            for i in range(0, len(owners), 10_000):
-                yield pa.RecordBatch.from_arrays([pa.array(c[i : i + 10_000]) for c in columns], names=["id", "known", "log"])
+            at, known = _find(table, first.view(np.uint64))
+            n = _pick(table.counts, at, known, np.zeros(len(at), np.int64))
+            own = _pick(table.types, at, known, third % CLASSES)
+            base = np.log10(n + SMOOTHING)
+            keys, place = np.unique(second, return_inverse=True)
+            steps = model.follows[third // CLASSES, own] + model.within[own] + base
+            found.append((keys, np.bincount(place, n > 0), np.bincount(place, base), np.bincount(place, steps)))
+        if found:
+            columns = [np.concatenate(c) for c in zip(*found)]
+            columns[1] = columns[1].astype(np.int64)
+            for i in range(0, len(columns[0]), 10_000):
+                yield pa.RecordBatch.from_arrays([pa.array(c[i : i + 10_000]) for c in columns], names=["key", "known", "log", "steps"])
 
     fields = {"n_tokens": pa.int64(), "n_known": pa.int64(), "base": pa.float64(), "model": pa.float64()}
-    scored = annotate(texts, common, fields, keep=["doc_id"])
-    pairs = texts.mapInArrow(rare, blocks.SCHEMA).unionByName(counts.select("bucket", "kind", "payload"))
-    others = blocks.gather(pairs, model.buckets, look_up, "id long, known long, log double")
-    others = others.groupBy("id").agg(F.sum("known").alias("known"), F.sum("log").alias("log"))
-    copies = F.count("*").over(Window.partitionBy("doc_id"))
+    scored = annotate(texts, common, fields, keep=["doc_id", "row_key"])
+    pairs = texts.select("row_key", "text").mapInArrow(rare, blocks.SCHEMA).unionByName(words.select("bucket", "kind", "payload"))
+    others = blocks.gather(pairs, model.buckets, look_up, "key long, known long, log double, steps double")
+    others = others.groupBy("key").agg(*(F.sum(c).alias(c) for c in ("known", "log", "steps")))
+    copies = F.count("*").over(Window.partitionBy("row_key"))  # equal rows were looked up together
     more = lambda c: F.coalesce(F.col(c) / F.col("copies"), F.lit(0.0))
     scale = math.log10(model.tokens + SMOOTHING * (model.distinct + 1))
     return (
         scored.withColumn("copies", copies)
-        .join(others, F.col("doc_id") == F.col("id"), "left")
+        .join(others, F.col("row_key") == F.col("key"), "left")
         .select(
             "doc_id",
             "n_tokens",
             (F.col("n_known") + more("known")).cast("long").alias("n_known"),
             F.lit(model.tokens).cast("long").alias("train_tokens"),
             (F.col("base") + more("log") - F.col("n_tokens") * F.lit(scale)).alias("base_score"),
-            (F.col("model") + more("log")).alias("score"),
+            (F.col("model") + more("steps")).alias("score"),
         )
         .withColumn("perplexity", F.pow(F.lit(10.0), -F.col("score") / F.col("n_tokens")))
     )
