@@ -4,78 +4,143 @@ Every three consecutive lines of a document, blank ones left out, form a window.
 Where a window occurs more than once, all occurrences but the first (by doc_id,
 then position) mark their lines, and marked lines are removed. Each removed line
 has an equal one earlier in that order, so one copy of every line stays.
+
+Many texts hold whole paragraphs in one line. Such lines are first broken into short
+ones before each word whose hash is the smallest among any `RUN` words in a row. These places depend on
+the nearest words only, so a passage is broken alike wherever it stands: each one of
+6 x `RUN` + 3 words holds at least three whole pieces, also in the middle of a line.
 """
 
 from __future__ import annotations
 
-import hashlib
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paireval.llm.frames import annotate, stored
+from paireval.llm import blocks
+from paireval.llm.frames import annotate, stored, text_bytes
+from paireval.llm.words import SPACES, find_words, range_hashes
 
 LINES = 3
+RUN = 8
+SHORTEST = 20  # words that a repeated passage needs unless it has three whole lines
 
 
-def _filled(text: str | None) -> tuple[list[str], list[int]]:
-    """The lines of a text, and the positions of those that aren't blank."""
-    lines = (text or "").split("\n")
-    return lines, [i for i, line in enumerate(lines) if line.strip()]
+def _runs(values: np.ndarray, pick) -> np.ndarray:
+    """`pick` (np.minimum or np.maximum) over every `RUN` values in a row."""
+    return pick.reduce([values[i : len(values) - RUN + 1 + i] for i in range(RUN)])
 
 
-def window_table(documents: DataFrame) -> DataFrame:
-    """One row per window: doc_id, position among the filled lines, 16-byte digest."""
+def find_pieces(column: pa.Array, break_lines: bool):
+    """Words of all texts, the first word of each piece (and the end), its line, and each text's range of pieces.
 
-    def run(batches):
+    A piece is a line that isn't blank or, with `break_lines`, a part of one.
+    """
+    data, offsets = text_bytes(column)
+    words = find_words(data, offsets, SPACES)
+    edges = np.sort(np.concatenate([np.flatnonzero(data == 10), offsets[:-1]]), kind="stable")
+    line = np.searchsorted(edges, words.starts, side="right")
+    first = np.diff(line, prepend=-1) != 0
+    if break_lines and len(line) >= RUN:
+        smallest = np.where(line[: len(line) - RUN + 1] == line[RUN - 1 :], _runs(words.hashes, np.minimum), np.uint64(0))
+        around = np.pad(smallest, RUN - 1)
+        first |= _runs(around, np.maximum) == words.hashes
+    starts = np.flatnonzero(first)
+    return words, np.append(starts, len(line)), line[starts], np.searchsorted(starts, words.bounds)
+
+
+def window_table(documents: DataFrame, break_lines: bool = True) -> DataFrame:
+    """One row per document with a doc_id: doc_id, text_key, and the hashes of its windows in order."""
+
+    def hashes(batch: pa.RecordBatch) -> dict:
+        words, starts, _, bounds = find_pieces(batch.column("text"), break_lines)
+        n = np.maximum(np.diff(bounds) - LINES + 1, 0)
+        ends = np.cumsum(n)
+        place = np.arange(ends[-1] if len(n) else 0) + np.repeat(bounds[:-1] - ends + n, n)
+        found = range_hashes(words.hashes, starts[place], starts[place + LINES]).view(np.int64)
+        return {"windows": pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), pa.array(found, pa.int64()))}
+
+    columns = documents.where("doc_id is not null").select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_key"), "text")
+    return annotate(columns, hashes, {"windows": pa.list_(pa.int64())}, keep=["doc_id", "text_key"])
+
+
+def later_windows(windows: DataFrame) -> DataFrame:
+    """Positions of all windows that stand in an earlier place too: doc_id, text_key, later."""
+    repeated = windows.select(F.explode("windows").alias("window")).groupBy("window").count().where("count > 1")
+    among = blocks.id_filter(repeated.select("window"))
+
+    def find(batches):
         for batch in batches:
-            ids, positions, digests = [], [], []
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                lines, filled = _filled(text)
-                own = [hashlib.blake2b(lines[i].strip().encode(), digest_size=16).digest() for i in filled]
-                n = max(0, len(own) - LINES + 1)
-                ids += [doc_id] * n
-                positions += range(n)
-                digests += [hashlib.blake2b(b"".join(own[i : i + LINES]), digest_size=16).digest() for i in range(n)]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(ids, pa.int64()), pa.array(positions, pa.int32()), pa.array(digests, pa.binary())],
-                names=["doc_id", "position", "digest"],
-            )
-
-    columns = documents.select(F.col("doc_id").cast("long"), "text")
-    return columns.mapInArrow(run, "doc_id long, position int, digest binary")
-
-
-def remove_repeated_windows(documents: DataFrame) -> DataFrame:
-    """`documents` with repeated passages cut from `text`, and `lines_removed`.
-
-    Lines are compared without white space at their ends. Null and empty texts,
-    and texts of fewer than three filled lines, stay as they are. A document
-    may end up empty. Rows with one doc_id are taken for copies of one document.
+            lists = batch.column(2)
+            hashes, ends = lists.flatten().to_numpy(), np.array(lists.offsets) - lists.offsets[0].as_py()
+            found = np.flatnonzero(among(hashes))
+            row = np.searchsorted(ends, found, side="right") - 1
+            own = [batch.column(0).to_numpy()[row], batch.column(1).to_numpy()[row], (found - ends[row]).astype(np.int32), hashes[found]]
+            for i in range(0, len(found), 10_000):
+                yield pa.RecordBatch.from_arrays([pa.array(c[i : i + 10_000]) for c in own], names=["doc_id", "text_key", "position", "window"])
+
+    # Few windows repeat, so only these are shuffled with their places.
+    places = stored(windows.mapInArrow(find, "doc_id long, text_key long, position int, window long"), "repeated-windows")
+    place = F.struct("doc_id", "text_key", "position")
+    first = places.groupBy("window").agg(F.min(place).alias("first"))
+    later = places.join(first, "window").where(place != F.col("first"))
+    return later.groupBy("doc_id", "text_key").agg(F.collect_set("position").alias("later"))
+
+
+def cut_windows(text: str, windows: list[int], break_lines: bool = True) -> tuple[str, int]:
+    """`text` without the lines or parts of lines that the windows at these positions cover, and how many lines lost words."""
+    words, starts, line, _ = find_pieces(pa.array([text]), break_lines)
+    covered = np.zeros(len(line) + 2, bool)  # with an uncovered piece at each end
+    for i in range(LINES):
+        covered[np.array(windows) + 1 + i] = True
+    edges = np.flatnonzero(np.diff(covered))
+    first, last = np.diff(line, prepend=-1) != 0, np.diff(line, append=-1) != 0
+    for a, b in zip(edges[::2], edges[1::2]):
+        whole = min(first[a:b].sum(), last[a:b].sum()) - (not first[a] and not last[b - 1])
+        if starts[b] - starts[a] < SHORTEST and whole < LINES:
+            covered[a + 1 : b + 1] = False
+    covered = covered[1:-1]
+    data, out, changed = text.encode(), [], 0
+    at = np.searchsorted(line, np.arange(1, data.count(b"\n") + 3))
+    begin = 0
+    for number, content in enumerate(data.split(b"\n")):
+        pieces = range(at[number], at[number + 1])
+        if covered[pieces.start : pieces.stop].any():
+            changed += 1
+            cuts = [0, *(words.starts[starts[p]] - begin for p in pieces[1:]), len(content)]
+            kept = b"".join(content[cuts[i] : cuts[i + 1]] for i, p in enumerate(pieces) if not covered[p]).strip()
+            if kept:
+                out.append(kept)
+        else:
+            out.append(content)
+        begin += len(content) + 1
+    return b"\n".join(out).decode(), changed
+
+
+def remove_repeated_windows(documents: DataFrame, break_lines: bool = True, most: float = 1.0) -> DataFrame:
+    """`documents` with repeated passages cut from `text`, and `lines_removed`, the lines that lost words.
+
+    Lines are compared by their words, A-Z like a-z. With `break_lines`, passages inside long lines are
+    found as well; without, only those of three whole lines. A document that would lose more than
+    the share `most` of its text, but not all, stays whole: it is a near copy, not one with a pasted passage. Null and empty texts stay as they are,
+    and so do documents without a doc_id, which don't count as earlier places either. A
+    document may end up empty. Equal rows are taken for copies of one document and keep the same text.
     """
-    windows = stored(window_table(documents), "line-windows")
-    place = F.struct("doc_id", "position")
-    repeated = windows.groupBy("digest").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first != last")
-    later = (
-        windows.join(repeated.select("digest", "first"), "digest")
-        .where(place != F.col("first"))
-        .groupBy(F.col("doc_id").alias("_doc"))
-        .agg(F.collect_set("position").alias("_later"))
-    )
+    later = stored(later_windows(stored(window_table(documents, break_lines), "line-windows")), "later-windows")
+    marked = F.struct(*documents.columns).alias("document")
+    rows = documents.select(marked, F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_key"))
+    joined = rows.join(later, ["doc_id", "text_key"], "left").select("document", F.col("document.text").alias("text"), "later")
 
     def cut(batch: pa.RecordBatch) -> dict:
         texts, removed = batch.column("text").to_pylist(), np.zeros(len(batch), np.int64)
-        for row, windows in enumerate(batch.column("_later").to_pylist()):
+        for row, windows in enumerate(batch.column("later").to_pylist()):
             if windows:
-                lines, filled = _filled(texts[row])
-                covered = {filled[i] for first in windows for i in range(first, first + LINES)}
-                texts[row] = "\n".join(line for i, line in enumerate(lines) if i not in covered)
-                removed[row] = len(covered)
+                text, lines = cut_windows(texts[row], windows, break_lines)
+                if not text.strip() or len(text) >= (1 - most) * len(texts[row]):
+                    texts[row], removed[row] = text, lines
         return {"text": texts, "lines_removed": removed}
 
-    joined = documents.join(later, F.col("doc_id") == F.col("_doc"), "left")
-    kept = [c for c in documents.columns if c not in ("text", "lines_removed")]
-    cleaned = annotate(joined, cut, {"text": pa.string(), "lines_removed": pa.int64()}, keep=kept)
-    return cleaned.select(*[c for c in documents.columns if c != "lines_removed"], "lines_removed")
+    cleaned = annotate(joined, cut, {"text": pa.string(), "lines_removed": pa.int64()}, keep=["document"])
+    kept = [F.col("text") if c == "text" else F.col("document")[c].alias(c) for c in documents.columns if c != "lines_removed"]
+    return cleaned.select(*kept, "lines_removed")

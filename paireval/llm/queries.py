@@ -63,7 +63,7 @@ def packed_sequences(spark: SparkSession, folder: str, tokenizers: str | None =
 
 
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
-    """All documents without the three-line windows that occur earlier in the corpus."""
+    """All documents without the passages that occur earlier in the corpus, found by windows of three lines."""
     return line_windows.remove_repeated_windows(read(spark, folder, "documents").select("doc_id", "text"))
 
 

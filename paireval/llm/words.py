@@ -88,6 +88,13 @@ def grams(hashes: np.ndarray, n: int) -> np.ndarray:
     return mix(out)
 
 
+def range_hashes(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hash of the words from each start up to its end."""
+    total = np.zeros(len(hashes) + 1, np.uint64)
+    np.cumsum(hashes * _powers(_BASE, len(hashes)), out=total[1:])
+    return mix((total[ends] - total[starts]) * _powers(_INVERSE, len(hashes) + 1)[starts])
+
+
 def shingle_set(hashes: np.ndarray, n: int) -> np.ndarray:
     """Sorted distinct n-word shingles of one text; fewer words form one shingle."""
     if len(hashes) == 0:
