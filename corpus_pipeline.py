@@ -42,12 +42,13 @@ def drop_toxic(spark: SparkSession, documents: DataFrame, folder: str) -> DataFr
 
 
 def cut_repeated_lines(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
-    """Documents without passages of three or more lines that stand in an earlier document.
+    """Documents without passages that stand in an earlier document.
 
-    Those of which nothing is left go.
+    Those of which nothing is left go. Those that would lose more than half stay whole, so that
+    the search for near copies can compare them.
     """
     prepare(spark)
-    cleaned = line_windows.remove_repeated_windows(documents)
+    cleaned = line_windows.remove_repeated_windows(documents, most=0.5)
     cleaned = cleaned.where((F.col("lines_removed") == 0) | (F.trim("text") != ""))
     if "n_chars" in documents.columns:
         cleaned = cleaned.withColumn("n_chars", F.char_length("text").cast(documents.schema["n_chars"].dataType))
