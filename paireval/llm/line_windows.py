@@ -88,19 +88,33 @@ def later_windows(windows: DataFrame) -> DataFrame:
     return later.groupBy("doc_id", "text_key").agg(F.collect_set("position").alias("later"))
 
 
-def cut_windows(text: str, windows: list[int], break_lines: bool = True) -> tuple[str, int]:
-    """`text` without the lines or parts of lines that the windows at these positions cover, and how many lines lost words."""
+def _long_runs(marked: np.ndarray, sizes: np.ndarray, least: int) -> np.ndarray:
+    """Only those runs of marked places that hold at least `least` in all."""
+    edges = np.flatnonzero(np.diff(np.pad(marked.astype(np.int8), 1)))
+    out = np.zeros(len(marked), bool)
+    for a, b in zip(edges[::2], edges[1::2]):
+        out[a:b] = sizes[a:b].sum() >= least
+    return out
+
+
+def cut_windows(text: str, windows: list[int], break_lines: bool = True, most: float = 1.0) -> tuple[str, int]:
+    """`text` without the passages that the windows at these positions cover, and how many lines lost words.
+
+    Passages are three or more whole lines, or at least `SHORTEST` words. Where the latter would
+    take more than the share `most` of all words, but not all, only whole lines go.
+    """
     words, starts, line, _ = find_pieces(pa.array([text]), break_lines)
-    covered = np.zeros(len(line) + 2, bool)  # with an uncovered piece at each end
+    marked = np.zeros(len(line), bool)
     for i in range(LINES):
-        covered[np.array(windows) + 1 + i] = True
-    edges = np.flatnonzero(np.diff(covered))
-    first, last = np.diff(line, prepend=-1) != 0, np.diff(line, append=-1) != 0
-    for a, b in zip(edges[::2], edges[1::2]):
-        whole = min(first[a:b].sum(), last[a:b].sum()) - (not first[a] and not last[b - 1])
-        if starts[b] - starts[a] < SHORTEST and whole < LINES:
-            covered[a + 1 : b + 1] = False
-    covered = covered[1:-1]
+        marked[np.array(windows) + i] = True
+    lines = np.flatnonzero(np.diff(line, prepend=-1))
+    whole = _long_runs(np.logical_and.reduceat(marked, lines), np.ones(len(lines), int), LINES)
+    covered = whole = np.repeat(whole, np.diff(np.append(lines, len(line))))
+    if break_lines:
+        sizes = np.diff(starts)
+        covered = whole | _long_runs(marked, sizes, SHORTEST)
+        if most * starts[-1] < sizes[covered].sum() < starts[-1]:
+            covered = whole
     data, out, changed = text.encode(), [], 0
     at = np.searchsorted(line, np.arange(1, data.count(b"\n") + 3))
     begin = 0
@@ -122,10 +136,11 @@ def remove_repeated_windows(documents: DataFrame, break_lines: bool = True, most
     """`documents` with repeated passages cut from `text`, and `lines_removed`, the lines that lost words.
 
     Lines are compared by their words, A-Z like a-z. With `break_lines`, passages inside long lines are
-    found as well; without, only those of three whole lines. A document that would lose more than
-    the share `most` of its text, but not all, stays whole: it is a near copy, not one with a pasted passage. Null and empty texts stay as they are,
-    and so do documents without a doc_id, which don't count as earlier places either. A
-    document may end up empty. Equal rows are taken for copies of one document and keep the same text.
+    found as well; without, only those of three whole lines. A document that would lose more than the
+    share `most` of its words, but not all, is rather a near copy than one with a pasted passage, and
+    loses whole lines only. Null and empty texts stay as they are, and so do documents without a
+    doc_id, which don't count as earlier places either. A document may end up empty. Equal rows
+    are taken for copies of one document and keep the same text.
     """
     later = stored(later_windows(stored(window_table(documents, break_lines), "line-windows")), "later-windows")
     marked = F.struct(*documents.columns).alias("document")
@@ -136,9 +151,7 @@ def remove_repeated_windows(documents: DataFrame, break_lines: bool = True, most
         texts, removed = batch.column("text").to_pylist(), np.zeros(len(batch), np.int64)
         for row, windows in enumerate(batch.column("later").to_pylist()):
             if windows:
-                text, lines = cut_windows(texts[row], windows, break_lines)
-                if not text.strip() or len(text) >= (1 - most) * len(texts[row]):
-                    texts[row], removed[row] = text, lines
+                texts[row], removed[row] = cut_windows(texts[row], windows, break_lines, most)
         return {"text": texts, "lines_removed": removed}
 
     cleaned = annotate(joined, cut, {"text": pa.string(), "lines_removed": pa.int64()}, keep=["document"])
