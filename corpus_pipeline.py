@@ -44,8 +44,8 @@ def drop_toxic(spark: SparkSession, documents: DataFrame, folder: str) -> DataFr
 def cut_repeated_lines(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
     """Documents without passages that stand in an earlier document.
 
-    Those of which nothing is left go. Those that would lose more than half stay whole, so that
-    the search for near copies can compare them.
+    Those of which nothing is left go. Those that would lose more than half lose
+    whole lines only, so that the search for near copies can still compare them.
     """
     prepare(spark)
     cleaned = line_windows.remove_repeated_windows(documents, most=0.5)
