@@ -97,39 +97,48 @@ def _long_runs(marked: np.ndarray, sizes: np.ndarray, least: int) -> np.ndarray:
     return out
 
 
-def cut_windows(text: str, windows: list[int], break_lines: bool = True, most: float = 1.0) -> tuple[str, int]:
-    """`text` without the passages that the windows at these positions cover, and how many lines lost words.
+def cut_windows(texts: pa.Array, windows: list[list[int]], break_lines: bool = True, most: float = 1.0) -> list[tuple[str, int]]:
+    """Each text without the passages that the windows at its positions cover, and how many lines lost words.
 
     Passages are three or more whole lines, or at least `SHORTEST` words. Where the latter would
     take more than the share `most` of all words, but not all, only whole lines go.
     """
-    words, starts, line, _ = find_pieces(pa.array([text]), break_lines)
-    marked = np.zeros(len(line), bool)
-    for i in range(LINES):
-        marked[np.array(windows) + i] = True
-    lines = np.flatnonzero(np.diff(line, prepend=-1))
-    whole = _long_runs(np.logical_and.reduceat(marked, lines), np.ones(len(lines), int), LINES)
-    covered = whole = np.repeat(whole, np.diff(np.append(lines, len(line))))
-    if break_lines:
-        sizes = np.diff(starts)
-        covered = whole | _long_runs(marked, sizes, SHORTEST)
-        if most * starts[-1] < sizes[covered].sum() < starts[-1]:
-            covered = whole
-    data, out, changed = text.encode(), [], 0
-    at = np.searchsorted(line, np.arange(1, data.count(b"\n") + 3))
-    begin = 0
-    for number, content in enumerate(data.split(b"\n")):
-        pieces = range(at[number], at[number + 1])
-        if covered[pieces.start : pieces.stop].any():
+    words, starts, line, bounds = find_pieces(texts, break_lines)
+    sizes, offsets = np.diff(starts), text_bytes(texts)[1]
+    begins = np.append(words.starts, 0)[starts]
+    first = np.diff(line, prepend=-1) != 0
+    out = []
+    for text, own, a, b, offset in zip(texts.to_pylist(), windows, bounds[:-1], bounds[1:], offsets):
+        marked = np.zeros(b - a, bool)
+        for i in range(LINES):
+            marked[np.array(own) + i] = True
+        lines = np.flatnonzero(first[a:b])
+        whole = _long_runs(np.logical_and.reduceat(marked, lines), np.ones(len(lines), int), LINES)
+        covered = whole = np.repeat(whole, np.diff(np.append(lines, b - a)))
+        if break_lines:
+            covered = whole | _long_runs(marked, sizes[a:b], SHORTEST)
+            if most * sizes[a:b].sum() < sizes[a:b][covered].sum() < sizes[a:b].sum():
+                covered = whole
+        out.append(_without_pieces(text.encode(), (begins[a:b] - offset).tolist(), covered.tolist()) if covered.any() else (text, 0))
+    return out
+
+
+def _without_pieces(text: bytes, begins: list[int], covered: list[bool]) -> tuple[str, int]:
+    """`text` without the covered pieces, given where each piece's first word begins."""
+    kept, changed, piece, at = [], 0, 0, 0
+    for content in text.split(b"\n"):
+        first = piece
+        while piece < len(begins) and begins[piece] < at + len(content):
+            piece += 1
+        if any(covered[first:piece]):
             changed += 1
-            cuts = [0, *(words.starts[starts[p]] - begin for p in pieces[1:]), len(content)]
-            kept = b"".join(content[cuts[i] : cuts[i + 1]] for i, p in enumerate(pieces) if not covered[p]).strip()
-            if kept:
-                out.append(kept)
+            cuts = [0, *(b - at for b in begins[first + 1 : piece]), len(content)]
+            left = b"".join(content[cuts[i] : cuts[i + 1]] for i in range(piece - first) if not covered[first + i]).strip()
+            kept += [left] if left else []
         else:
-            out.append(content)
-        begin += len(content) + 1
-    return b"\n".join(out).decode(), changed
+            kept.append(content)
+        at += len(content) + 1
+    return b"\n".join(kept).decode(), changed
 
 
 def remove_repeated_windows(documents: DataFrame, break_lines: bool = True, most: float = 1.0) -> DataFrame:
@@ -149,9 +158,11 @@ def remove_repeated_windows(documents: DataFrame, break_lines: bool = True, most
 
     def cut(batch: pa.RecordBatch) -> dict:
         texts, removed = batch.column("text").to_pylist(), np.zeros(len(batch), np.int64)
-        for row, windows in enumerate(batch.column("later").to_pylist()):
-            if windows:
-                texts[row], removed[row] = cut_windows(texts[row], windows, break_lines, most)
+        later = batch.column("later").to_pylist()
+        rows = [row for row, windows in enumerate(later) if windows]
+        found = cut_windows(batch.column("text").take(pa.array(rows, pa.int64())), [later[r] for r in rows], break_lines, most)
+        for row, (text, lines) in zip(rows, found):
+            texts[row], removed[row] = text, lines
         return {"text": texts, "lines_removed": removed}
 
     cleaned = annotate(joined, cut, {"text": pa.string(), "lines_removed": pa.int64()}, keep=["document"])
