@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from paireval.llm import blocks
 from paireval.llm.components import components
-from paireval.llm.frames import annotate, share, stored, text_bytes
+from paireval.llm.frames import share, stored, text_bytes
 from paireval.llm.words import SPACES, find_words, grams, mix, shingle_set
 
 # A task compares sets of this weight at most: their shingles plus a constant for each set, as numbers of both cost memory.
@@ -35,8 +35,11 @@ BUCKET_BYTES = 24 << 20
 _TRIES = 4
 _SETS_PACKED = 1 << 16
 _NONE = np.zeros(0, np.uint64)
-SAMPLE_TEXTS = 10_000  # about as many texts show which shingles are common
-COMMON_SHINGLES = 1 << 18
+COMMON = 4  # of 10,000 texts, and texts at least, that hold a common shingle
+CELL_BITS = 24
+_CELL_RANGES = 64
+_CELL_WIDTH = (1 << CELL_BITS) // _CELL_RANGES
+_CELLS_AT_ONCE = 2_000_000
 
 
 def _sets(column: pa.Array, words_each: int) -> list[np.ndarray]:
@@ -57,7 +60,7 @@ def size_classes(percent: int) -> list[int]:
     return starts
 
 
-def signatures(elements: np.ndarray, percent: int, classes: list[int], common: np.ndarray = _NONE) -> np.ndarray:
+def signatures(elements: np.ndarray, percent: int, classes: list[int], common: np.ndarray | None = None) -> np.ndarray:
     """Hashes of segments, of which two linked sets share at least one.
 
     A set signs for its own size class and, if it can link with a larger set there, for
@@ -73,7 +76,7 @@ def signatures(elements: np.ndarray, percent: int, classes: list[int], common: n
         return elements
     largest = 100 * n // percent
     own = int(np.searchsorted(classes, n, side="right")) - 1
-    rare = elements[common[np.minimum(np.searchsorted(common, elements), len(common) - 1)] != elements] if len(common) else elements
+    rare = elements if common is None else elements[~is_common(elements, common)]
     out = []
     for label in (own, own + 1):
         end = classes[label + 1] - 1
@@ -122,26 +125,82 @@ def _unpack_pairs(payload: memoryview) -> tuple[np.ndarray, np.ndarray]:
     return low | (high.astype(np.uint64) << np.uint64(32)), sets[places]
 
 
-def common_shingles(documents: DataFrame, words_each: int, texts: int) -> np.ndarray:
-    """Sorted shingles that at least 4 of about SAMPLE_TEXTS of the `texts` documents hold.
+def _cells(elements: np.ndarray) -> np.ndarray:
+    """The cell in which each shingle is counted: its first CELL_BITS bits."""
+    return (elements >> np.uint64(64 - CELL_BITS)).astype(np.uint32)
 
-    They only guide the search for candidates: whatever this finds or misses, no link is lost.
+
+def _pack_cells(cells: np.ndarray) -> bytes:
+    """Sorted cells as their differences, all lowest bytes first: the others are mostly zero, which compresses well."""
+    return np.diff(cells, prepend=np.uint32(0)).view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def _unpack_cells(payload) -> np.ndarray:
+    return np.cumsum(np.frombuffer(payload, np.uint8).reshape(4, -1).T.copy().view(np.uint32).ravel(), dtype=np.int64)
+
+
+def measure_sets(rows: DataFrame, words_each: int) -> tuple[DataFrame, DataFrame]:
+    """Size and digests of each text's shingle set beside the other columns, and blocks that count the shingles of all texts."""
+    kept = [c for c in rows.columns if c != "text"]
+    columns = ", ".join(f"`{c}` {rows.schema[c].dataType.simpleString()}" for c in kept)
+    own = ["n_shingles", "digest_a", "digest_b"]
+    counted = ["bucket", "kind", "payload"]
+
+    def measure(batches):
+        held, size, schema = [], 0, None
+
+        def flush():
+            cells = np.sort(np.concatenate(held))
+            held.clear()
+            cuts = np.searchsorted(cells, np.arange(_CELL_RANGES + 1) * _CELL_WIDTH)
+            parts = [(i, 0, _pack_cells(cells[cuts[i] : cuts[i + 1]])) for i in range(_CELL_RANGES) if cuts[i] < cuts[i + 1]]
+            block = blocks.packed(parts)
+            return pa.RecordBatch.from_arrays([*(pa.nulls(len(block), f.type) for f in schema), *block.columns], names=[*schema.names, *counted])
+
+        for batch in batches:
+            sets = _sets(batch.column("text"), words_each)
+            numbers = [[len(s) for s in sets], *([_digest(s, salt) for s in sets] for salt in (1, 2))]
+            found = [*(batch.column(c) for c in kept), *(pa.array(n, pa.int64()) for n in numbers)]
+            none = [pa.nulls(len(batch), kind) for kind in (pa.int32(), pa.int32(), pa.binary())]
+            out = pa.RecordBatch.from_arrays([*found, *none], names=[*kept, *own, *counted])
+            schema = pa.schema(list(out.schema)[: len(found)])
+            yield out
+            held += [_cells(s) for s in sets]
+            size += sum(numbers[0])
+            if size > _CELLS_AT_ONCE:
+                yield flush()
+                size = 0
+        if size:
+            yield flush()
+
+    measured = ", ".join([columns, *(f"{c} long" for c in own), blocks.SCHEMA])
+    both = stored(rows.mapInArrow(measure, measured), "set-sizes")
+    return both.where("bucket is null").select(*kept, *own), both.where("bucket is not null").select(*counted)
+
+
+def common_shingles(counted: DataFrame, texts: int) -> np.ndarray:
+    """One bit per cell: whether so many of all `texts` texts hold shingles of the cell that they count as common.
+
+    They only guide the search for candidates: a rare shingle that shares its cell with common ones costs no link.
     """
-    buckets = 16
+    least = max(COMMON, texts * COMMON // 10_000)
+
+    def count(bucket, payloads):
+        total = np.zeros(_CELL_WIDTH, np.int64)
+        for _, payload in payloads:
+            total += np.bincount(_unpack_cells(payload) - bucket * _CELL_WIDTH, minlength=_CELL_WIDTH)
+        yield blocks.packed([(bucket, 0, np.packbits(total >= least).tobytes())])
 
-    def collect(batches):
-        held = [s for batch in batches for s in _sets(batch.column(0), words_each)]
-        yield blocks.packed([(i, 0, k.tobytes()) for i, k in blocks.split(np.concatenate([_NONE, *held]), buckets)])
+    bits = np.zeros((_CELL_RANGES, _CELL_WIDTH // 8), np.uint8)
+    for bucket, _, payload in blocks.gather(counted, _CELL_RANGES, count, blocks.SCHEMA).collect():
+        bits[bucket] = np.frombuffer(payload, np.uint8)
+    return bits.ravel()
 
-    def count(_, payloads):
-        found, n = np.unique(np.concatenate([np.frombuffer(p, np.uint64) for _, p in payloads]), return_counts=True)
-        top = np.argsort(-n, kind="stable")[: min(COMMON_SHINGLES // buckets, int((n >= 4).sum()))]
-        yield blocks.packed([(0, 0, found[top].tobytes())])
 
-    chosen = F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(texts // SAMPLE_TEXTS + 1)) == 0
-    sample = documents.where(chosen).select("text").mapInArrow(collect, blocks.SCHEMA)
-    rows = blocks.gather(sample, buckets, count, blocks.SCHEMA).select("payload").collect()
-    return np.sort(np.concatenate([_NONE, *(np.frombuffer(r.payload, np.uint64) for r in rows)]))
+def is_common(elements: np.ndarray, common: np.ndarray) -> np.ndarray:
+    """Whether each shingle is among those of `common_shingles`."""
+    cells = _cells(elements)
+    return (common[cells >> 3] >> (7 - (cells & 7)).astype(np.uint8)) & 1 == 1
 
 
 def _shared_signatures(documents: DataFrame, words_each: int, percent: int, buckets: int, common: np.ndarray) -> DataFrame:
@@ -282,17 +341,10 @@ def link_documents(
     `extend` may add columns to `documents` that come back with each row; texts are
     read once for them and for the sizes.
     """
-
-    def measure(batch: pa.RecordBatch) -> dict:
-        sets = _sets(batch.column("text"), words_each)
-        digests = {f"digest_{name}": [_digest(s, salt) for s in sets] for salt, name in ((1, "a"), (2, "b"))}
-        return {"n_shingles": [len(s) for s in sets], **digests}
-
-    fields = {"n_shingles": pa.int64(), "digest_a": pa.int64(), "digest_b": pa.int64()}
     texts = documents.select(F.col("doc_id").cast("long"), "text")
     rows = extend(documents.withColumn("doc_id", F.col("doc_id").cast("long"))) if extend else texts
     more = [c for c in rows.columns if c not in ("doc_id", "text")]
-    sizes = stored(annotate(rows, measure, fields, keep=["doc_id", *more]), "set-sizes")
+    sizes, counted = measure_sets(rows.select("doc_id", "text", *more), words_each)
     texts = texts.where("doc_id is not null")
     # Equal sets are one set from here on, under the smallest doc_id that has it.
     same = ["n_shingles", "digest_a", "digest_b"]
@@ -302,7 +354,7 @@ def link_documents(
         int(sizes.sparkSession.conf.get("spark.sql.shuffle.partitions")),
         math.ceil(total * 2.2 * (100 - percent) / percent * 16 / BUCKET_BYTES),
     )
-    common = common_shingles(texts, words_each, sizes.count())
+    common = common_shingles(counted, sizes.count())
     alike = components(_shared_signatures(texts, words_each, percent, buckets, common))
     weight = (F.col("n_shingles") + SET_WEIGHT).alias("weight")
     groups = alike.join(first, F.col("id") == F.col("digest_a")).select(F.col("first").alias("id"), "component", weight)

@@ -7,6 +7,7 @@ import os
 import re
 import sys
 
+import numpy as np
 import pyarrow as pa
 
 sys.path.insert(0, os.path.dirname(__file__))
@@ -160,6 +161,18 @@ def test_linked_documents(spark):
     assert set_join.link_documents(corpus.documents(spark, texts[:12], repeat=2)).count() == 24
 
 
+def test_common_shingles_are_counted_over_all_texts(spark):
+    often, seldom = [[f"{kind}{i} of many" for i in range(60)] for kind in ("often", "seldom")]
+    texts = [often[i % 60] for i in range(60 * 10)] + [seldom[i % 60] for i in range(60 * 9)]
+    texts += [f"own{i} and {i}" for i in range(25_000 - len(texts))]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    sizes, counted = set_join.measure_sets(table, 3)
+    common = set_join.common_shingles(counted, sizes.count())
+    found = lambda own: set_join.is_common(np.concatenate(set_join._sets(pa.array(own), 3)), common).mean()
+    assert sizes.count() == 25_000
+    assert found(often) == 1 and found(seldom) < 0.1 and found(texts[-1000:]) < 0.1
+
+
 def test_a_missing_id_unlinks_no_others(spark):
     texts = corpus.near_copies()
     rows = [(i, t) for i, t in enumerate(texts)]
