@@ -37,6 +37,7 @@ ROUNDS = 2
 SHARED_WORDS = 1 << 18  # words whose counts and classes every task gets
 BUCKET_TEXT = 32 << 20
 SMOOTHING = 0.5
+RANGES = 16  # tasks that add up arrays of counts
 _TOKENS_AT_ONCE = 1_500_000
 _WORDS_AT_ONCE = 1 << 15
 
@@ -153,10 +154,36 @@ def _sequence(words, types: np.ndarray) -> np.ndarray:
     return np.insert(np.insert(types, words.bounds[1:], 0), 0, 0)
 
 
+def _nonzero(total: np.ndarray) -> pa.RecordBatch:
+    """The places and values of all numbers but zeros, as one block for each of RANGES ranges."""
+    rows = []
+    for i, part in enumerate(np.array_split(total, RANGES)):
+        cells = np.flatnonzero(part)
+        if len(cells):
+            rows.append((i, 0, np.concatenate([cells, part[cells]]).astype(np.int64).tobytes()))
+    return blocks.packed(rows)
+
+
+def _add_up(parts: DataFrame, size: int) -> np.ndarray:
+    """Sum of all arrays of `size` numbers that `_nonzero` made blocks of."""
+
+    def add(bucket, payloads):
+        total = np.zeros(-(-size // RANGES), np.int64)
+        for _, payload in payloads:
+            cells, counts = np.frombuffer(payload, np.int64).reshape(2, -1)
+            total[cells] += counts
+        yield blocks.packed([(bucket, 0, total.tobytes())])
+
+    out = np.zeros(size, np.int64)
+    ranges = np.array_split(out, RANGES)
+    for bucket, _, payload in blocks.gather(parts, RANGES, add, blocks.SCHEMA).collect():
+        ranges[bucket][:] = np.frombuffer(payload, np.int64)[: len(ranges[bucket])]
+    return out
+
+
 def count_neighbours(texts: DataFrame, frequent: Vocabulary) -> np.ndarray:
     """How often each type follows each other one in the corpus."""
     shared = share(texts.sparkSession, frequent)
-    ranges = 16
 
     def count(batches):
         total = np.zeros(TYPES * TYPES, np.int64)
@@ -166,26 +193,9 @@ def count_neighbours(texts: DataFrame, frequent: Vocabulary) -> np.ndarray:
             own = shared().types[at] if len(shared().types) else at
             types = _sequence(words, np.where(known, own, 1 + FREQUENT + ending))
             total += np.bincount(types[:-1] * TYPES + types[1:], minlength=TYPES * TYPES)
-        rows = []
-        for i, part in enumerate(np.array_split(total, ranges)):
-            cells = np.flatnonzero(part)
-            if len(cells):
-                rows.append((i, 0, np.concatenate([cells, part[cells]]).astype(np.int64).tobytes()))
-        yield blocks.packed(rows)
-
-    def add(bucket, payloads):
-        total = np.zeros(-(-TYPES * TYPES // ranges), np.int64)
-        for _, payload in payloads:
-            cells, counts = np.frombuffer(payload, np.int64).reshape(2, -1)
-            total[cells] += counts
-        yield blocks.packed([(bucket, 0, total.tobytes())])
+        yield _nonzero(total)
 
-    rows = blocks.gather(texts.mapInArrow(count, blocks.SCHEMA), ranges, add, blocks.SCHEMA).collect()
-    matrix = np.zeros(TYPES * TYPES, np.int64)
-    parts = np.array_split(matrix, ranges)
-    for bucket, _, payload in rows:
-        parts[bucket][:] = np.frombuffer(payload, np.int64)[: len(parts[bucket])]
-    return matrix.reshape(TYPES, TYPES)
+    return _add_up(texts.mapInArrow(count, blocks.SCHEMA), TYPES * TYPES).reshape(TYPES, TYPES)
 
 
 def exchange(neighbours: np.ndarray, classes: int = CLASSES, rounds: int = 8) -> np.ndarray:
@@ -331,19 +341,19 @@ def move_words(texts: DataFrame, vocabulary: Vocabulary, classes: Classes, bucke
             pa.array([0], pa.int32()),
             pa.array([keys.tobytes() + counts.tobytes() + own.astype(np.int64).tobytes()], pa.binary()),
             pa.array([np.stack([at[known], own[known]]).astype(np.int64).tobytes()], pa.binary()),
-            pa.array([totals.astype(np.int64).tolist()], pa.list_(pa.int64())),
+            pa.array([totals.astype(np.int64).tobytes()], pa.binary()),
         ]
         yield pa.RecordBatch.from_arrays(columns, names=["bucket", "kind", "payload", "shared", "totals"])
 
-    schema = f"{blocks.SCHEMA}, shared binary, totals array<long>"
+    schema = f"{blocks.SCHEMA}, shared binary, totals binary"
     return blocks.gather(texts.mapInArrow(gather_neighbours, blocks.SCHEMA), buckets, merge, schema)
 
 
 def train(documents: DataFrame, usable: Column, shared_words: int = SHARED_WORDS, rounds: int = ROUNDS) -> tuple[Model, DataFrame]:
     """Gathers the model from all `usable` documents: the model, and the table of all words with counts and classes."""
     texts = documents.where(usable).select("text")
-    size, rows = texts.agg(F.sum(F.octet_length("text")), F.count("*")).first()
-    buckets = max(int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions")), (size or 0) // BUCKET_TEXT + 1)
+    length, rows = texts.agg(F.sum(F.octet_length("text")), F.count("*")).first()
+    buckets = max(int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions")), (length or 0) // BUCKET_TEXT + 1)
     vocabulary = _vocabulary(count_words(texts, buckets), shared_words)
     frequent = vocabulary.types <= FREQUENT
     neighbours = count_neighbours(texts, Vocabulary(*(x[frequent] for x in vocabulary)))
@@ -351,11 +361,18 @@ def train(documents: DataFrame, usable: Column, shared_words: int = SHARED_WORDS
     member = np.eye(CLASSES)[of_type]
     own = of_type[vocabulary.types]
     classes = Classes(own, own, of_type[1 + FREQUENT :], member.T @ neighbours @ member)
+    size = CLASSES**2 + CLASSES + 1
+
+    def add(batches):
+        total = np.zeros(size, np.int64)
+        for batch in batches:
+            for packed in batch.column(0):
+                total += np.frombuffer(packed.as_buffer(), np.int64)
+        yield _nonzero(total)
+
     for _ in range(rounds):
         words = stored(move_words(texts, vocabulary, classes, buckets), "word-classes")
-        totals = np.zeros(CLASSES**2 + CLASSES + 1, np.int64)
-        for i, total in words.select(F.posexplode("totals")).groupBy("pos").agg(F.sum("col")).collect():
-            totals[i] = total
+        totals = _add_up(words.select("totals").mapInArrow(add, blocks.SCHEMA), size)
         between = totals[: CLASSES**2].reshape(CLASSES, CLASSES)
         between[0, 0] = rows - between[0, 1:].sum()  # texts without words
         own = classes.own.copy()
