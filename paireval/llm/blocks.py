@@ -12,7 +12,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paireval.llm.frames import share
@@ -111,18 +111,22 @@ def id_filter(ids: DataFrame, size: int = 1 << 26) -> Callable[[np.ndarray], np.
     return among
 
 
-def without_ids(frame: DataFrame, ids: DataFrame) -> DataFrame:
-    """Rows of `frame` whose value in the column of `ids` isn't there; those with a null value stay.
-
-    Only rows that may be among them are shuffled; the others, texts and all, stay where they are.
-    """
-    column = ids.columns[0]
+def may_be_among(ids: DataFrame) -> Column:
+    """A condition on the column of `ids`: true for all values that are there and few others, false for null."""
     among = id_filter(ids)
 
     def check(values: pd.Series) -> pd.Series:
         return pd.Series(among(values.to_numpy(np.int64)))
 
-    maybe = F.pandas_udf(check, "boolean")
+    column = F.col(ids.columns[0])
     # One null would turn the integers of its whole batch into floats.
-    doubtful = F.col(column).isNotNull() & maybe(F.coalesce(F.col(column).cast("long"), F.lit(0)))
-    return frame.where(~doubtful).unionByName(frame.where(doubtful).join(ids, column, "left_anti").select(frame.columns))
+    return column.isNotNull() & F.pandas_udf(check, "boolean")(F.coalesce(column.cast("long"), F.lit(0)))
+
+
+def without_ids(frame: DataFrame, ids: DataFrame) -> DataFrame:
+    """Rows of `frame` whose value in the column of `ids` isn't there; those with a null value stay.
+
+    Only rows that may be among them are shuffled; the others, texts and all, stay where they are.
+    """
+    doubtful = may_be_among(ids)
+    return frame.where(~doubtful).unionByName(frame.where(doubtful).join(ids, ids.columns[0], "left_anti").select(frame.columns))

@@ -150,10 +150,13 @@ def remove_repeated_windows(documents: DataFrame, break_lines: bool = True, most
     loses whole lines only. Null and empty texts stay as they are, and so do documents without a
     doc_id, which don't count as earlier places either. A document may end up empty. Equal rows
     are taken for copies of one document and keep the same text.
+
+    Only documents that may hold a repeated passage are shuffled with their texts.
     """
     later = stored(later_windows(stored(window_table(documents, break_lines), "line-windows")), "later-windows")
+    doubtful = blocks.may_be_among(later.select("doc_id"))
     marked = F.struct(*documents.columns).alias("document")
-    rows = documents.select(marked, F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_key"))
+    rows = documents.where(doubtful).select(marked, F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_key"))
     joined = rows.join(later, ["doc_id", "text_key"], "left").select("document", F.col("document.text").alias("text"), "later")
 
     def cut(batch: pa.RecordBatch) -> dict:
@@ -166,5 +169,6 @@ def remove_repeated_windows(documents: DataFrame, break_lines: bool = True, most
         return {"text": texts, "lines_removed": removed}
 
     cleaned = annotate(joined, cut, {"text": pa.string(), "lines_removed": pa.int64()}, keep=["document"])
-    kept = [F.col("text") if c == "text" else F.col("document")[c].alias(c) for c in documents.columns if c != "lines_removed"]
-    return cleaned.select(*kept, "lines_removed")
+    kept = [c for c in documents.columns if c != "lines_removed"]
+    cleaned = cleaned.select(*(F.col("text") if c == "text" else F.col("document")[c].alias(c) for c in kept), "lines_removed")
+    return documents.where(~doubtful).select(*kept, F.lit(0).cast("long").alias("lines_removed")).unionByName(cleaned)

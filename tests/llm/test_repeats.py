@@ -55,6 +55,15 @@ def _pieces(text, hashes):
     return out
 
 
+def test_texts_without_repeats_are_not_joined(spark):
+    passage = "\n".join(f"line {i} of a passage" for i in range(4))
+    texts = [passage, *(" ".join(corpus.words(i, 40, 10**6)) for i in range(200)), passage]
+    found = line_windows.remove_repeated_windows(corpus.documents(spark, texts))
+    joined, untouched = found._jdf.queryExecution().analyzed().children().mkString("|||").split("|||")
+    assert ("Join" in joined) != ("Join" in untouched)
+    assert {r.doc_id: r.text for r in found.collect()} == {i: t if i < 201 else "" for i, t in enumerate(texts)}
+
+
 def test_passages_inside_long_lines_are_cut(spark):
     passage = " ".join(corpus.words(1, 51, 10**6))
     own = [" ".join(corpus.words(10 + i, 90, 10**6)) for i in range(6)]
