@@ -50,6 +50,13 @@ def _check(found, rows):
         assert r.similarity == pytest.approx(min(len(a & p) / len(a | p), len(b & h) / len(b | h)))
 
 
+def test_similarity_is_the_share_of_common_pieces():
+    texts = ["a", "ab", "abc", "abcabc", "a quick brown fox", "the quick brown dog", "éৰé"]
+    a, b = zip(*((x, y) for x in texts for y in texts))
+    expected = [len(_pieces(x) & _pieces(y)) / len(_pieces(x) | _pieces(y)) for x, y in zip(a, b)]
+    assert near_copies.similarities(list(a), list(b)).tolist() == pytest.approx(expected)
+
+
 def test_edited_copies_are_found(spark):
     rng, rows = random.Random(6), []
     word = lambda: "".join(rng.choice("abcdeéৰ") for _ in range(rng.randrange(2, 9)))
