@@ -58,23 +58,40 @@ def annotate(
     compute: Callable[[pa.RecordBatch], dict],
     fields: dict[str, pa.DataType],
     keep: list[str] | None = None,
+    at_once: int = 0,
 ) -> DataFrame:
     """Adds columns that `compute` derives from each Arrow batch, row for row.
 
     `keep` names the input columns that stay (all by default). An input column
-    with the name of a new one is replaced.
+    with the name of a new one is replaced. `compute` gets several batches as one
+    until they have `at_once` bytes.
     """
     kept = [c for c in (frame.columns if keep is None else keep) if c not in fields]
     schema = StructType(
         [frame.schema[c] for c in kept] + [StructField(name, from_arrow_type(kind)) for name, kind in fields.items()]
     )
 
-    def run(batches):
+    def joined(batches):
+        held, size = [], 0
         for batch in batches:
+            held.append(batch)
+            size += batch.nbytes
+            if size >= at_once:
+                yield held
+                held, size = [], 0
+        if held:
+            yield held
+
+    def run(batches):
+        for held in joined(batches):
+            batch = held[0] if len(held) == 1 else pa.concat_batches(held)
             new = compute(batch)
             columns = [batch.column(c) for c in kept]
             columns += [v if isinstance(v := new[name], pa.Array) else pa.array(v, kind) for name, kind in fields.items()]
-            yield pa.RecordBatch.from_arrays(columns, names=[*kept, *fields])
+            whole, start = pa.RecordBatch.from_arrays(columns, names=[*kept, *fields]), 0
+            for part in held:
+                yield whole.slice(start, len(part))
+                start += len(part)
 
     return frame.mapInArrow(run, schema)
 

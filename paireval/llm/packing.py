@@ -1,14 +1,16 @@
 """Best-fit packing of documents into training sequences, under conflicts.
 
 Documents go, longest first, into the fullest sequence that still has room and
-holds neither their source nor a copy of them. Open sequences are kept by the
-room they have left; each carries a bitmap of its sources and one of its
-duplicate clusters. The search starts at the smallest sufficient room and goes
-on to the next larger one until a sequence is compatible.
+holds neither their source nor a copy of them. An array keeps the room that each
+sequence has left, so that one comparison finds all that are large enough. A list for
+each source and cluster tells which of them already hold it.
 """
 
 from __future__ import annotations
 
+from array import array
+
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,13 +24,6 @@ DOCUMENTS_PER_GROUP = 4096
 _RESULT = "doc_id long, start long, length long, sequence_id long, position long"
 
 
-class _Sequence:
-    __slots__ = ("number", "room", "sources", "clusters", "offset")
-
-    def __init__(self, number: int, room: int) -> None:
-        self.number, self.room, self.sources, self.clusters, self.offset = number, room, 0, 0, 0
-
-
 def best_fit(documents: list[tuple], capacity: int) -> list[tuple]:
     """Places of documents (doc_id, length, source, cluster): (doc_id, start, length, sequence, position).
 
@@ -47,33 +42,28 @@ def best_fit(documents: list[tuple], capacity: int) -> list[tuple]:
             rests.append((length - whole, doc_id, whole, source, cluster))
         elif not length:
             placed.append((doc_id, 0, 0, None, None))
-    bits: dict = {}
-    bit = lambda kind, value: 0 if value is None else 1 << bits.setdefault(kind, {}).setdefault(value, len(bits[kind]))
-    by_room: list[list[_Sequence]] = [[] for _ in range(capacity + 1)]
-    rooms = 0  # bit r is set if a sequence has room r left
-    for length, doc_id, start, source, cluster in sorted(rests, key=lambda x: (-x[0], x[1] is None, x[1] or 0, x[2])):
-        s, c = bit("source", source), bit("cluster", cluster)
-        best = None
-        fitting = rooms >> length << length
-        while fitting and best is None:
-            lowest = fitting & -fitting
-            best = next((x for x in by_room[lowest.bit_length() - 1] if not (x.sources & s or x.clusters & c)), None)
-            fitting ^= lowest
-        if best is None:
-            best = _Sequence(count, capacity)
-            count += 1
+    rests.sort(key=lambda x: (-x[0], x[1] is None, x[1] or 0, x[2]))
+    # Room left in each open sequence, then the step that left it: of equal rooms the oldest is taken.
+    state = np.zeros(len(rests), np.int64)
+    holding: dict = {}
+    opened = 0
+    for step, (length, doc_id, start, source, cluster) in enumerate(rests):
+        kinds = [x for x in (("source", source), ("cluster", cluster)) if x[1] is not None]
+        fits = state[:opened] >= length << 32
+        for kind in kinds:
+            if kind in holding:
+                fits[np.frombuffer(holding[kind], np.int64)] = False
+        fitting = np.flatnonzero(fits)
+        if len(fitting):
+            best = int(fitting[state[fitting].argmin()])
+            room = int(state[best]) >> 32
         else:
-            by_room[best.room].remove(best)
-            if not by_room[best.room]:
-                rooms ^= 1 << best.room
-        placed.append((doc_id, start, length, best.number, best.offset))
-        best.room -= length
-        best.offset += length
-        best.sources |= s
-        best.clusters |= c
-        if best.room:
-            by_room[best.room].append(best)
-            rooms |= 1 << best.room
+            best, room = opened, capacity
+            opened += 1
+        placed.append((doc_id, start, length, count + best, capacity - room))
+        state[best] = (room - length << 32) + step
+        for kind in kinds:
+            holding.setdefault(kind, array("q")).append(best)
     return placed
 
 

@@ -33,7 +33,6 @@ TASK_WEIGHT = 600_000
 SET_WEIGHT = 400
 BUCKET_BYTES = 24 << 20
 _TRIES = 4
-_SETS_PACKED = 1 << 16
 _NONE = np.zeros(0, np.uint64)
 COMMON = 4  # of 10,000 texts, and texts at least, that hold a common shingle
 CELL_BITS = 24
@@ -42,26 +41,56 @@ _CELL_WIDTH = (1 << CELL_BITS) // _CELL_RANGES
 _CELLS_AT_ONCE = 2_000_000
 
 
-def _sets(column: pa.Array, words_each: int) -> list[np.ndarray]:
-    """The sorted distinct shingles of each text of a batch."""
+def _all_sets(column: pa.Array, words_each: int) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted distinct shingles of each text of a batch, one text after another, and where each text's begin."""
     words = find_words(*text_bytes(column), SPACES)
     all_grams = grams(words.hashes, words_each)
-    return [
-        np.unique(all_grams[a : b - words_each + 1]) if b - a >= words_each else shingle_set(words.hashes[a:b], words_each)
+    parts = [
+        all_grams[a : b - words_each + 1] if b - a >= words_each else shingle_set(words.hashes[a:b], words_each)
         for a, b in zip(words.bounds[:-1].tolist(), words.bounds[1:].tolist())
     ]
+    for part in parts:
+        part.sort()
+    elements = np.concatenate([_NONE, *parts])
+    bounds = np.cumsum([0, *map(len, parts)])
+    new = np.ones(len(elements), bool)
+    new[1:] = elements[1:] != elements[:-1]
+    new[bounds[:-1][np.diff(bounds) > 0]] = True
+    return elements[new], np.append(0, np.cumsum(new))[bounds]
+
 
+def _sets(column: pa.Array, words_each: int) -> list[np.ndarray]:
+    """The sorted distinct shingles of each text of a batch."""
+    elements, bounds = _all_sets(column, words_each)
+    return [elements[a:b] for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist())]
 
-def size_classes(percent: int) -> list[int]:
+
+def size_classes(percent: int) -> np.ndarray:
     """First sizes of classes such that a set links only within its class and the two beside it."""
     starts = [1]
     while starts[-1] < 1 << 40:
         starts.append(100 * starts[-1] // percent + 1)
-    return starts
+    return np.array(starts)
+
 
+def _segments_each(percent: int) -> float:
+    """Segments per element of a set, as few as leave an eighth more of them filled than two linked sets can differ in.
+
+    The fewer there are, the more elements stand in each, and the rarer sets that don't link agree in one.
+    """
+    needed = 1.125 * 2 * (100 - percent) / (100 + percent)
+    each = needed
+    for _ in range(50):
+        each = needed / -math.expm1(-1 / each) if each else 0
+    return each
 
-def signatures(elements: np.ndarray, percent: int, classes: list[int], common: np.ndarray | None = None) -> np.ndarray:
-    """Hashes of segments, of which two linked sets share at least one.
+
+def signatures(
+    elements: np.ndarray, bounds: np.ndarray, percent: int, classes: np.ndarray, common: np.ndarray | None = None
+) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of segments, of which two linked sets share at least one, and the index of the set that each belongs to.
+
+    `elements` holds the sets one after another, `bounds` where each begins.
 
     A set signs for its own size class and, if it can link with a larger set there, for
     the next one. With at most d differing elements, at most d segments differ, so the
@@ -71,58 +100,73 @@ def signatures(elements: np.ndarray, percent: int, classes: list[int], common: n
     The first try leaves out elements that are `common` in the corpus, which can't make two
     linked sets differ more. So texts that merely share a frequent line don't become candidates.
     """
-    n = len(elements)
-    if not n:
-        return elements
-    largest = 100 * n // percent
-    own = int(np.searchsorted(classes, n, side="right")) - 1
-    rare = elements if common is None else elements[~is_common(elements, common)]
-    out = []
-    for label in (own, own + 1):
+    sizes = np.diff(bounds)
+    owner = np.repeat(np.arange(len(sizes)), sizes)
+    rare = np.ones(len(elements), bool) if common is None else ~is_common(elements, common)
+    first_deal = elements[rare], owner[rare]
+    largest = 100 * sizes // percent
+    own = np.searchsorted(classes, sizes, side="right") - 1
+    hashes, owners = [_NONE], [np.zeros(0, np.int64)]
+    for label, signs in ((own, sizes > 0), (own + 1, (sizes > 0) & (largest >= classes[own + 1]))):
         end = classes[label + 1] - 1
-        if label > own and largest < classes[label]:
-            continue
-        most = (n + min(largest, end)) * (100 - percent) // (100 + percent)
-        segments = max(1, math.ceil(end * (100 - percent) / (0.84 * percent))) if most else 1
+        most = (sizes + np.minimum(largest, end)) * (100 - percent) // (100 + percent)
+        segments = np.where(most > 0, np.ceil(end * _segments_each(percent)), 1).astype(np.uint64)
         for attempt in range(_TRIES):
-            dealt = rare if not attempt else np.sort(mix(elements + np.uint64(attempt)))
-            if not len(dealt):
-                continue
-            segment = ((dealt >> np.uint64(32)) * np.uint64(segments)) >> np.uint64(32)
-            starts = np.flatnonzero(np.diff(segment, prepend=segment[0] + np.uint64(1)))
-            content = np.add.reduceat(mix(dealt), starts) + segment[starts] * np.uint64(0x9E3779B97F4A7C15)
-            content += np.uint64((label * _TRIES + attempt) * 0xD6E8FEB86659FD93 % 2**64)
-            out.append(content[: most + 1])
-            if len(starts) > most:
+            if not attempt:
+                dealt, of = first_deal
+            else:
+                again = signs[owner]
+                dealt, of = mix(elements[again] + np.uint64(attempt)), owner[again]
+                order = np.lexsort((dealt, of))
+                dealt = dealt[order]
+            if not signs.all():
+                dealt, of = dealt[signs[of]], of[signs[of]]
+            segment = ((dealt >> np.uint64(32)) * segments[of]) >> np.uint64(32)
+            new = np.ones(len(dealt), bool)
+            new[1:] = (segment[1:] != segment[:-1]) | (of[1:] != of[:-1])
+            starts = np.flatnonzero(new)
+            if len(starts):
+                of = of[starts]
+                content = np.add.reduceat(mix(dealt), starts) + segment[starts] * np.uint64(0x9E3779B97F4A7C15)
+                content += (label[of] * _TRIES + attempt).astype(np.uint64) * np.uint64(0xD6E8FEB86659FD93)
+                used = np.arange(len(of)) - np.searchsorted(of, of) <= most[of]
+                hashes.append(content[used])
+                owners.append(of[used])
+                signs = signs & (np.bincount(of, minlength=len(sizes)) <= most)
+            if not signs.any():
                 break
-        else:
-            out.append(np.array([label], np.uint64))
-    return mix(np.concatenate(out))
+        failed = np.flatnonzero(signs)
+        hashes.append(label[failed].astype(np.uint64))
+        owners.append(failed)
+    return mix(np.concatenate(hashes)), np.concatenate(owners)
 
 
-def _digest(elements: np.ndarray, salt: int = 1) -> int:
-    """A set's number: the same for equal sets."""
-    return int(mix(elements + np.uint64(salt)).sum(dtype=np.uint64).view(np.int64))
+def _digests(elements: np.ndarray, bounds: np.ndarray, salt: int = 1) -> np.ndarray:
+    """A number for each set: the same for equal sets."""
+    total = np.zeros(len(elements) + 1, np.uint64)
+    np.cumsum(mix(elements + np.uint64(salt)), out=total[1:])
+    return (total[bounds[1:]] - total[bounds[:-1]]).view(np.int64)
 
 
 def _pack_pairs(keys: np.ndarray, places: np.ndarray, sets: np.ndarray) -> bytes:
-    """Pairs of a signature and a place in `sets`, in 7 bytes each and 8 per set.
+    """Pairs of a signature and a place in `sets`, ordered by place, in 5 bytes each and 12 per set.
 
     Within a bucket 40 bits tell signatures apart; two that coincide cost a comparison, not a link.
     """
-    used, places = np.unique(places, return_inverse=True)
-    head = np.array([len(keys), len(used)], np.int64)
-    parts = [head, sets[used], keys.astype(np.uint32), places.astype(np.uint16), (keys >> np.uint64(32)).astype(np.uint8)]
+    starts = np.flatnonzero(np.diff(places, prepend=-1))
+    counts = np.diff(np.append(starts, len(places)))
+    head = np.array([len(keys), len(starts)], np.int64)
+    parts = [head, sets[places[starts]], counts.astype(np.uint32), keys.astype(np.uint32), (keys >> np.uint64(32)).astype(np.uint8)]
     return b"".join(p.tobytes() for p in parts)
 
 
 def _unpack_pairs(payload: memoryview) -> tuple[np.ndarray, np.ndarray]:
     """The signatures and the sets they belong to."""
     n, used = np.frombuffer(payload, np.int64, 2).tolist()
-    at = 16 + 8 * used
-    sets, low = np.frombuffer(payload, np.int64, used, 16), np.frombuffer(payload, np.uint32, n, at)
-    places, high = np.frombuffer(payload, np.uint16, n, at + 4 * n), np.frombuffer(payload, np.uint8, n, at + 6 * n)
-    return low | (high.astype(np.uint64) << np.uint64(32)), sets[places]
+    at = 16 + 12 * used
+    sets, counts = np.frombuffer(payload, np.int64, used, 16), np.frombuffer(payload, np.uint32, used, 16 + 8 * used)
+    low, high = np.frombuffer(payload, np.uint32, n, at), np.frombuffer(payload, np.uint8, n, at + 4 * n)
+    return low | (high.astype(np.uint64) << np.uint64(32)), np.repeat(sets, counts)
 
 
 def _cells(elements: np.ndarray) -> np.ndarray:
@@ -158,15 +202,15 @@ def measure_sets(rows: DataFrame, words_each: int) -> tuple[DataFrame, DataFrame
             return pa.RecordBatch.from_arrays([*(pa.nulls(len(block), f.type) for f in schema), *block.columns], names=[*schema.names, *counted])
 
         for batch in batches:
-            sets = _sets(batch.column("text"), words_each)
-            numbers = [[len(s) for s in sets], *([_digest(s, salt) for s in sets] for salt in (1, 2))]
+            elements, bounds = _all_sets(batch.column("text"), words_each)
+            numbers = [np.diff(bounds), *(_digests(elements, bounds, salt) for salt in (1, 2))]
             found = [*(batch.column(c) for c in kept), *(pa.array(n, pa.int64()) for n in numbers)]
             none = [pa.nulls(len(batch), kind) for kind in (pa.int32(), pa.int32(), pa.binary())]
             out = pa.RecordBatch.from_arrays([*found, *none], names=[*kept, *own, *counted])
             schema = pa.schema(list(out.schema)[: len(found)])
             yield out
-            held += [_cells(s) for s in sets]
-            size += sum(numbers[0])
+            held.append(_cells(elements))
+            size += len(elements)
             if size > _CELLS_AT_ONCE:
                 yield flush()
                 size = 0
@@ -211,30 +255,39 @@ def _shared_signatures(documents: DataFrame, words_each: int, percent: int, buck
     def sign(batches):
         waiting: list = []
         sets: list = []
-        held = 0
+        held = count = 0
 
         def flush():
-            places = np.repeat(np.arange(len(sets)), [len(x) for x in waiting])
-            parts = blocks.split(np.concatenate(waiting), buckets, places)
-            out = blocks.packed([(i, 0, _pack_pairs(k, p, np.array(sets, np.int64))) for i, k, p in parts])
+            keys, places = (np.concatenate(x) for x in zip(*waiting))
+            numbers = np.concatenate(sets)
+            order = np.argsort(places, kind="stable")
+            keys, places = keys[order], places[order]
+            bucket = ((keys >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)
+            order = np.argsort(bucket.astype(np.uint16) if buckets < 1 << 16 else bucket, kind="stable")
+            keys, places = keys[order], places[order]
+            cuts = np.append(0, np.cumsum(np.bincount(bucket.astype(np.int64), minlength=buckets))).tolist()
+            parts = [(i, 0, _pack_pairs(keys[a:b], places[a:b], numbers)) for i, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if a < b]
             waiting.clear()
             sets.clear()
-            return out
+            return blocks.packed(parts)
 
         for batch in batches:
-            numbers = set()
-            for elements in _sets(batch.column(0), words_each):
-                number = _digest(elements)
-                if number not in numbers:
-                    numbers.add(number)
-                    own = signatures(elements, percent, classes, frequent())
-                    waiting.append(own)
-                    sets.append(number)
-                    held += len(own)
-            if held > 1_000_000 or len(sets) > _SETS_PACKED - 10_000:
+            elements, bounds = _all_sets(batch.column(0), words_each)
+            numbers = _digests(elements, bounds)
+            first = np.zeros(len(numbers), bool)
+            first[np.unique(numbers, return_index=True)[1]] = True
+            if not first.all():
+                sizes = np.diff(bounds)
+                elements, bounds = elements[np.repeat(first, sizes)], np.append(0, np.cumsum(sizes[first]))
+            keys, owners = signatures(elements, bounds, percent, classes, frequent())
+            waiting.append((keys, owners + count))
+            sets.append(numbers[first])
+            held += len(keys)
+            count += len(sets[-1])
+            if held > 400_000:
                 yield flush()
-                held = 0
-        if waiting:
+                held = count = 0
+        if held:
             yield flush()
 
     def match(_, payloads):
@@ -395,6 +448,17 @@ def _refine(texts: DataFrame, heavy: DataFrame, words_each: int, percent: int) -
     return components(leading.join(hubs, F.col("shingle") == F.col("_led")).select("id", "hub"))
 
 
+def _pack_elements(elements: np.ndarray) -> bytes:
+    """The first 48 bits of each shingle, which tell those of two texts apart: for 1,000 each, all but once in 280 million pairs."""
+    return elements.astype("<u8").view(np.uint8).reshape(-1, 8)[:, 2:].tobytes()
+
+
+def _unpack_elements(payload) -> np.ndarray:
+    whole = np.zeros((len(payload) // 6, 8), np.uint8)
+    whole[:, 2:] = np.frombuffer(payload, np.uint8).reshape(-1, 6)
+    return whole.view("<u8").ravel()
+
+
 def _join_groups(texts: DataFrame, groups: DataFrame, words_each: int, percent: int, task_weight: int) -> DataFrame:
     """Exact links within groups of candidates.
 
@@ -431,13 +495,13 @@ def _join_groups(texts: DataFrame, groups: DataFrame, words_each: int, percent:
     def read_sets(batches):
         for batch in batches:
             batch = batch.filter(pa.array(may_take_part(np.array(batch.column(0)))))
-            own = pa.array([s.tobytes() for s in _sets(batch.column(1), words_each)], pa.binary())
+            own = pa.array([_pack_elements(s) for s in _sets(batch.column(1), words_each)], pa.binary())
             yield pa.RecordBatch.from_arrays([batch.column(0), own], names=["doc_id", "elements"])
 
     def join(table: pa.Table) -> pa.Table:
         table = table.sort_by([("component", "ascending"), ("doc_id", "ascending")])
         ids = table.column("doc_id").to_pylist()
-        links = join_sets([np.frombuffer(s.as_buffer(), np.uint64) for s in table.column("elements")], percent)
+        links = join_sets([_unpack_elements(s.as_buffer()) for s in table.column("elements")], percent)
         return pa.table({"a": pa.array([ids[a] for a, _ in links], pa.int64()), "b": pa.array([ids[b] for _, b in links], pa.int64())})
 
     sets = texts.mapInArrow(read_sets, "doc_id long, elements binary")

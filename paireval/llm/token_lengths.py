@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from paireval.llm.frames import annotate
+from paireval.llm.frames import annotate, sums, text_bytes
 
 # How the byte-level vocabularies of this kind cut a text before merging bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -25,24 +25,52 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 LONG_GAP = 100_000
 _GAPS = re.compile("[\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000]{%d,}" % LONG_GAP)
 
+# Bytes that white space ends with. Those from 128 on also end other characters, unless one of `_BEFORE_LAST` precedes.
+_WHITE_ENDS = np.isin(np.arange(256), [*range(9, 14), 32, *range(0x80, 0x8B), 0x9F, 0xA0, 0xA8, 0xA9, 0xAF])
+_BEFORE_LAST = np.isin(np.arange(256), [0xC2, 0x9A, 0x80, 0x81])
+_LONG_WORD = 1000
+_BYTES_AT_ONCE = 2 << 20
+
+
+def _word_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Where texts can be cut without changing their tokens: at their starts, and where a space or line end follows a word.
+
+    No match of the pattern goes on from a word into the white space behind it.
+    """
+    at = np.flatnonzero((data == 32) | (data == 10))
+    at = at[at > 0]
+    last = data[at - 1]
+    white = _WHITE_ENDS[last] & ((last < 128) | _BEFORE_LAST[data[np.maximum(at - 2, 0)]])
+    cut = np.zeros(len(data), bool)
+    cut[at[~white]] = True
+    cut[offsets[:-1][np.diff(offsets) > 0]] = True
+    return np.flatnonzero(cut)
+
 
 def encoded_lengths(documents: DataFrame, vocabulary: str) -> DataFrame:
     """Adds `n_tokens`, the length of each whole text in tokens; 0 for null and empty texts.
 
     `vocabulary` is a file of base64 tokens with their ranks, one per line, read
-    by the driver and sent to the tasks (under 1 MB for 50,000 tokens).
+    by the driver and sent to the tasks (under 1 MB for 50,000 tokens). Of the words
+    in some hundred texts, equal ones are encoded once.
     """
     with open(vocabulary, "rb") as lines:
         content = documents.sparkSession.sparkContext.broadcast(lines.read())
     encoders: dict = {}
 
-    def encoded(text: str, pattern: str = SPLIT_PATTERN) -> int:
+    def encoder(pattern: str = SPLIT_PATTERN) -> tuple:
+        """What encodes texts, and the size of each token in bytes."""
         if pattern not in encoders:
             import tiktoken
 
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, content.value.splitlines())}
-            encoders[pattern] = tiktoken.Encoding("own", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
-        return len(encoders[pattern].encode_ordinary(text))
+            sizes = np.zeros(max(ranks.values()) + 1, np.int64)
+            sizes[list(ranks.values())] = [len(token) for token in ranks]
+            encoders[pattern] = tiktoken.Encoding("own", pat_str=pattern, mergeable_ranks=ranks, special_tokens={}), sizes
+        return encoders[pattern]
+
+    def encoded(text: str, pattern: str = SPLIT_PATTERN) -> int:
+        return len(encoder(pattern)[0].encode_ordinary(text))
 
     def length(text: str) -> int:
         total = at = 0
@@ -53,9 +81,28 @@ def encoded_lengths(documents: DataFrame, vocabulary: str) -> DataFrame:
         return total + encoded(text[at:])
 
     def count(batch: pa.RecordBatch) -> dict:
-        return {"n_tokens": np.array([length(t) if t else 0 for t in batch.column("text").to_pylist()], np.int64)}
-
-    return annotate(documents, count, {"n_tokens": pa.int64()})
+        data, offsets = text_bytes(batch.column("text"))
+        starts = _word_starts(data, offsets)
+        bounds = np.append(starts, len(data))
+        first = np.searchsorted(starts, offsets)
+        lengths = np.zeros(len(starts), np.int64)
+        # The first word of a text may lack white space before it, the last one may have some behind it.
+        alone = np.diff(bounds) > _LONG_WORD
+        full = np.diff(first) > 0
+        alone[first[:-1][full]] = alone[first[1:][full] - 1] = True
+        for i in np.flatnonzero(alone).tolist():
+            lengths[i] = length(data[bounds[i] : bounds[i + 1]].tobytes().decode())
+        if not alone.all():
+            words = pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(bounds), pa.py_buffer(data))
+            words = words.filter(pa.array(~alone)).dictionary_encode()
+            joined, ends = text_bytes(words.dictionary)
+            encoding, sizes = encoder()
+            tokens = np.append(0, np.cumsum(sizes[encoding.encode_to_numpy(joined.tobytes().decode())]))
+            own = np.diff(np.searchsorted(tokens, ends))
+            lengths[~alone] = own[np.array(words.indices)]
+        return {"n_tokens": sums(lengths, first)}
+
+    return annotate(documents, count, {"n_tokens": pa.int64()}, at_once=_BYTES_AT_ONCE)
 
 
 def length_histogram(lengths: DataFrame) -> DataFrame:

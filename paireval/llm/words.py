@@ -22,7 +22,7 @@ NOT_ALPHANUMERIC = (_CODES < 128) & ~(((_LOWER >= 97) & (_LOWER <= 122)) | ((_CO
 _BYTE_VALUES = np.random.default_rng(20).integers(1, 2**64, 256, dtype=np.uint64)[_LOWER]
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 2**64)
-_PIECE = 1 << 20
+_PIECE = 1 << 15  # numbers that fit a processor's cache
 
 
 class Words(NamedTuple):

@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import os
+import random
 
+import pyarrow as pa
 import pytest
+import tiktoken
 
 import sys
 
@@ -56,6 +59,39 @@ def test_very_long_gaps(spark):
     assert counts[9] > 2 and counts[10] > 0
 
 
+def test_equal_words_are_encoded_once_without_changing_lengths(spark, monkeypatch):
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k")
+    encoder = Tokenizer.from_file(f"{path}.json")
+    pieces = ["word", "É", "é", "\u4e2d", "'s", "7", "!", "\x1c", "\u200b", "\u0301", " ", " ", " ", "\n", "\t", "\x85", "\xa0", "\u3000", "\u2003"]
+    choose = random.Random(5)
+    texts = ["".join(choose.choices(pieces, k=choose.randrange(40))) for _ in range(3000)]
+    found = token_lengths.encoded_lengths(spark.createDataFrame([*enumerate(texts)], "id int, text string"), f"{path}.tiktoken")
+    counts = {r.id: r.n_tokens for r in found.collect()}
+    assert [counts[i] for i in range(len(texts))] == [len(encoder.encode(t, add_special_tokens=False).ids) for t in texts]
+
+    counters: list = []
+    monkeypatch.setattr(token_lengths, "annotate", lambda documents, count, *_, **__: counters.append(count))
+    token_lengths.encoded_lengths(found, f"{path}.tiktoken")
+    encoded: list = []
+
+    class Counting(tiktoken.Encoding):
+        def encode_ordinary(self, text):
+            encoded.append(len(text))
+            return super().encode_ordinary(text)
+
+        def encode_to_numpy(self, text, **options):
+            encoded.append(len(text))
+            return super().encode_to_numpy(text, **options)
+
+    monkeypatch.setattr(tiktoken, "Encoding", Counting)
+    text = "the same words again " * 1000
+    counted = counters[0](pa.record_batch([pa.array([text] * 20)], names=["text"]))["n_tokens"]
+    assert counted.tolist() == [len(encoder.encode(text, add_special_tokens=False).ids)] * 20
+    assert sum(encoded) < 1000
+
+
 def _check(places, documents, capacity):
     by_document, by_sequence = {}, {}
     info = {d: (n, s, c) for d, n, s, c in documents}

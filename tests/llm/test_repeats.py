@@ -197,3 +197,33 @@ def test_a_missing_id_keeps_no_others(spark):
     table = spark.createDataFrame([(i,) for i in [None, *range(400)]], "doc_id long").coalesce(1)
     kept = [r.doc_id for r in blocks.without_ids(table, ids).collect()]
     assert sorted(kept, key=lambda x: -1 if x is None else x) == [None, *range(1, 400, 2)]
+
+
+def test_linked_sets_share_a_signature():
+    rng = np.random.default_rng(4)
+    for percent in (50, 80, 90, 95):
+        classes = set_join.size_classes(percent)
+        for size in (1, 2, 5, 12, 60, 300, 1000):
+            for _ in range(10):
+                # As different as two linked sets can be, with the difference on either side or on both.
+                apart = int(rng.integers(0, size * (100 - percent) // percent + 1))
+                pool = rng.integers(1, 2**64, size + apart, dtype=np.uint64)
+                most = size + apart - -(-percent * (size + apart) // 100)
+                left = int(rng.integers(0, most + 1))
+                sets = [np.sort(pool[left:]), np.sort(pool[: len(pool) - most + left])]
+                shared = len(np.intersect1d(*sets))
+                assert 100 * shared >= percent * len(pool)
+                bounds = np.cumsum([0, *map(len, sets)])
+                keys, owners = set_join.signatures(np.concatenate(sets), bounds, percent, classes)
+                assert len(np.intersect1d(keys[owners == 0], keys[owners == 1]))
+
+
+def test_what_is_exchanged_about_sets_is_small():
+    keys = np.random.default_rng(4).integers(0, 2**40, 1000, dtype=np.uint64)
+    places = np.repeat(np.arange(10), 100)
+    payload = set_join._pack_pairs(keys, places, np.arange(10) * 7)
+    assert len(payload) < 5.2 * len(keys)
+    found, sets = set_join._unpack_pairs(memoryview(payload))
+    assert np.array_equal(found, keys) and np.array_equal(sets, places * 7)
+    packed = set_join._pack_elements(keys << np.uint64(16))
+    assert len(packed) == 6 * len(keys) and np.array_equal(set_join._unpack_elements(packed), keys << np.uint64(16))
